@@ -1,0 +1,20 @@
+"""Broadcast a lookup side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark df for broadcast if it has at most max_rows rows, else leave the join to Catalyst.
+
+    The check reads at most max_rows + 1 rows. Beyond the bound the join stays a
+    shuffle join, which adaptive execution may still turn into a broadcast once
+    it has measured the side at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
