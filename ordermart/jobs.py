@@ -8,12 +8,14 @@ working folder under the cluster's shared folder (see ordermart.runtime).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import quality, source_tests, versions
-from ordermart.plans import approx, marts, metrics, monitoring, reports, staging
+from ordermart.plans import approx, marts, metrics, monitoring, pipeline, reports, staging
+from ordermart.runtime import fresh_dir
 from ordermart.sources.tables import RawReader, parquet_catalog
 
 
@@ -331,3 +333,41 @@ def test_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def test_relationships(spark: SparkSession, root: str) -> DataFrame:
     return source_tests.relationship_failures(parquet_catalog(spark, root))
+
+
+# ---------------------------------------------------------------- gate, history and builds
+
+
+def _run_name() -> str:
+    return "run_" + datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+
+
+def validate_checkpoint(spark: SparkSession, root: str) -> DataFrame:
+    """The 28 gate rules, stored under a timestamped run name in a fresh history; returns this run's rows."""
+    warehouse = fresh_dir(spark, "validate_checkpoint")
+    return pipeline.validate_checkpoint(parquet_catalog(spark, root), warehouse, _run_name(), enforce=False)
+
+
+def check_history(spark: SparkSession, root: str) -> DataFrame:
+    """Two gate runs appended to one history table; returns the whole history."""
+    warehouse = fresh_dir(spark, "check_history")
+    raw = parquet_catalog(spark, root)
+    for run_name in ("run_20250101T060000", "run_20250102T060000"):
+        pipeline.validate_checkpoint(raw, warehouse, run_name, enforce=False)
+    return spark.read.schema(quality.RESULT_SCHEMA).parquet(pipeline.history_path(warehouse))
+
+
+def check_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Suites with failed rules after the results are stored; pipeline.validate_checkpoint raises on them."""
+    warehouse = fresh_dir(spark, "check_gate")
+    stored = pipeline.validate_checkpoint(parquet_catalog(spark, root), warehouse, _run_name(), enforce=False)
+    return quality.failed_suites(stored)
+
+
+def build_staging(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.build_staging(spark, parquet_catalog(spark, root))
+
+
+def build_marts(spark: SparkSession, root: str) -> DataFrame:
+    warehouse = fresh_dir(spark, "build_marts")
+    return pipeline.build_marts(spark, staging.build_all(parquet_catalog(spark, root)), warehouse)
