@@ -14,9 +14,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import quality, source_tests, versions
-from ordermart.plans import approx, marts, metrics, monitoring, pipeline, reports, staging
+from ordermart.plans import approx, incremental, marts, metrics, monitoring, pipeline, reports, staging
 from ordermart.runtime import fresh_dir
-from ordermart.sources.tables import RawReader, parquet_catalog
+from ordermart.sources.tables import RawReader, parquet_catalog, table_path
+from ordermart.streaming import jobs as streaming_jobs
 
 
 class Warehouse:
@@ -371,3 +372,44 @@ def build_staging(spark: SparkSession, root: str) -> DataFrame:
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     warehouse = fresh_dir(spark, "build_marts")
     return pipeline.build_marts(spark, staging.build_all(parquet_catalog(spark, root)), warehouse)
+
+
+# ---------------------------------------------------------------- incremental maintenance
+
+
+INCREMENTAL_CUT = "2024-07-01 06:00:00"
+
+
+def incremental_fct_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The fact stored as of the cut time, then merged a month of loads at a time up to the last load."""
+    raw = parquet_catalog(spark, root)
+    path = f"{fresh_dir(spark, 'incremental_fct_orders')}/fct_orders"
+    groups = incremental.month_groups(incremental.load_times(raw, incremental.ORDER_TABLES, INCREMENTAL_CUT))
+    return incremental.maintain_fact(spark, raw, path, INCREMENTAL_CUT, groups)
+
+
+def staged_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order loads upserted into a stored staged-orders table, merged a month of loads at a time."""
+    raw_orders = parquet_catalog(spark, root)("raw_orders")
+    groups = incremental.month_groups(incremental.load_times(lambda _: raw_orders, ["raw_orders"]))
+    path = f"{fresh_dir(spark, 'staged_orders_upsert')}/stg_orders"
+    return incremental.maintain_staged_orders(spark, raw_orders, path, groups)
+
+
+# ---------------------------------------------------------------- streams over the raw tables
+
+
+def stream_latest_orders(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "stream_latest_orders")
+    return streaming_jobs.stream_latest_orders(spark, table_path(root, "raw_orders"), work)
+
+
+def stream_gmv_daily(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "stream_gmv_daily")
+    paths = {t: table_path(root, t) for t in streaming_jobs.GMV_TABLES}
+    return streaming_jobs.stream_gmv_daily(spark, paths, work)
+
+
+def stream_gate_counts(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "stream_gate_counts")
+    return streaming_jobs.stream_gate_counts(spark, table_path(root, "raw_orders"), work)

@@ -707,3 +707,133 @@ BY_QUERY: dict[str, str] = {
 APPROX_TARGETS: dict[str, str] = {
     "approx_distinct_customers_monthly": APPROX_DISTINCT_CUSTOMERS_MONTHLY_SQL,
 }
+
+
+def _rule_rows(suite: str, rule: str, column: str, cond: str) -> str:
+    return (
+        f"SELECT '{suite}' AS suite, '{rule}' AS rule, '{column}' AS column_name, count(*) AS row_count,"
+        f" count_if({cond}) AS unexpected_count, count_if({cond}) = 0 AS success FROM {suite}"
+    )
+
+
+def _unique_rows(suite: str, column: str) -> str:
+    bad = (
+        f"COALESCE((SELECT sum(n) FROM (SELECT count(*) AS n FROM {suite} WHERE {column} IS NOT NULL"
+        f" GROUP BY {column} HAVING count(*) > 1)), 0)"
+    )
+    return (
+        f"SELECT '{suite}' AS suite, 'unique' AS rule, '{column}' AS column_name, (SELECT count(*) FROM {suite}) AS row_count,"
+        f" {bad} AS unexpected_count, {bad} = 0 AS success"
+    )
+
+
+def _row_count_rows(suite: str) -> str:
+    return (
+        f"SELECT '{suite}' AS suite, 'row_count' AS rule, CAST(NULL AS VARCHAR) AS column_name, count(*) AS row_count,"
+        f" CAST(NULL AS BIGINT) AS unexpected_count, count(*) >= 1 AS success FROM {suite}"
+    )
+
+
+_STATUSES = "('created','approved','invoiced','processing','shipped','delivered','unavailable','canceled')"
+_TYPES = "('credit_card','boleto','voucher','debit_card','not_defined')"
+
+# The 28 gate rules with a row-count minimum of 1 and no maximum.
+GATE_RULES_SQL = "\nUNION ALL\n".join(
+    [
+        _rule_rows("raw_orders", "not_null", "order_id", "order_id IS NULL"),
+        _rule_rows("raw_orders", "not_null", "customer_id", "customer_id IS NULL"),
+        _rule_rows("raw_orders", "not_null", "order_status", "order_status IS NULL"),
+        _rule_rows("raw_orders", "not_null", "order_purchase_timestamp", "order_purchase_timestamp IS NULL"),
+        _unique_rows("raw_orders", "order_id"),
+        _rule_rows("raw_orders", "in_set", "order_status", f"order_status IS NOT NULL AND order_status NOT IN {_STATUSES}"),
+        _row_count_rows("raw_orders"),
+        _rule_rows("raw_order_items", "not_null", "order_id", "order_id IS NULL"),
+        _rule_rows("raw_order_items", "not_null", "product_id", "product_id IS NULL"),
+        _rule_rows("raw_order_items", "not_null", "seller_id", "seller_id IS NULL"),
+        _rule_rows("raw_order_items", "between", "price", _num_bad("price", 0.01, None)),
+        _rule_rows("raw_order_items", "between", "freight_value", _num_bad("freight_value", 0, None)),
+        _row_count_rows("raw_order_items"),
+        _rule_rows("raw_order_payments", "not_null", "order_id", "order_id IS NULL"),
+        _rule_rows("raw_order_payments", "not_null", "payment_type", "payment_type IS NULL"),
+        _rule_rows("raw_order_payments", "in_set", "payment_type", f"payment_type IS NOT NULL AND payment_type NOT IN {_TYPES}"),
+        _rule_rows("raw_order_payments", "between", "payment_value", _num_bad("payment_value", 0, None)),
+        _rule_rows("raw_order_payments", "between", "payment_installments", _num_bad("payment_installments", 0, 24)),
+        _row_count_rows("raw_order_payments"),
+        _rule_rows("raw_order_reviews", "not_null", "review_id", "review_id IS NULL"),
+        _rule_rows("raw_order_reviews", "not_null", "order_id", "order_id IS NULL"),
+        _rule_rows("raw_order_reviews", "between", "review_score", _num_bad("review_score", 1, 5)),
+        _row_count_rows("raw_order_reviews"),
+        _rule_rows("raw_customers", "not_null", "customer_id", "customer_id IS NULL"),
+        _rule_rows("raw_customers", "not_null", "customer_state", "customer_state IS NULL"),
+        _unique_rows("raw_customers", "customer_id"),
+        _rule_rows("raw_customers", "length", "customer_state", "customer_state IS NOT NULL AND length(customer_state) <> 2"),
+        _row_count_rows("raw_customers"),
+    ]
+)
+CHECK_HISTORY_SQL = (
+    f"WITH rules AS ({GATE_RULES_SQL})\n"
+    "SELECT 'run_20250101T060000' AS run_name, * FROM rules\nUNION ALL\n"
+    "SELECT 'run_20250102T060000' AS run_name, * FROM rules"
+)
+CHECK_GATE_SQL = (
+    f"WITH rules AS ({GATE_RULES_SQL})\n"
+    "SELECT suite, count(*) AS failed_rules FROM rules WHERE NOT success GROUP BY suite"
+)
+BUILD_STAGING_SQL = _q(
+    "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS model, count(*) AS row_count FROM {m}"
+        for m in (
+            "stg_orders",
+            "stg_order_items",
+            "stg_order_payments",
+            "stg_order_reviews",
+            "stg_customers",
+            "stg_sellers",
+            "stg_products",
+        )
+    )
+)
+BUILD_MARTS_SQL = _q(
+    "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS mart, count(*) AS row_count FROM {m}"
+        for m in ("fct_orders", "dim_customers", "dim_products", "dim_sellers")
+    )
+)
+
+BY_QUERY.update(
+    {
+        "check_history": CHECK_HISTORY_SQL,
+        "check_gate": CHECK_GATE_SQL,
+        "build_staging": BUILD_STAGING_SQL,
+        "build_marts": BUILD_MARTS_SQL,
+    }
+)
+
+STREAM_GATE_COUNTS_SQL = f"""WITH firsts AS (
+  SELECT order_id, min(_loaded_at) AS first_seen FROM raw_orders WHERE order_id IS NOT NULL GROUP BY 1),
+per_key AS (
+  SELECT r._loaded_at, r.order_id, count(*) AS n, min(f.first_seen) AS first_seen
+  FROM raw_orders r JOIN firsts f USING (order_id) GROUP BY 1, 2),
+rep AS (
+  SELECT _loaded_at, sum(CASE WHEN n > 1 THEN n ELSE 0 END) AS repeated_in_batch,
+         sum(CASE WHEN first_seen < _loaded_at THEN n ELSE 0 END) AS repeated_earlier
+  FROM per_key GROUP BY 1),
+simple AS (
+  SELECT _loaded_at, count(*) AS rows, count_if(order_id IS NULL) AS null_order_id,
+         count_if(order_status IS NOT NULL AND order_status NOT IN {_STATUSES}) AS bad_status
+  FROM raw_orders GROUP BY 1)
+SELECT s._loaded_at AS loaded_at, s.rows, s.null_order_id,
+       CAST(COALESCE(r.repeated_in_batch, 0) AS BIGINT) AS repeated_in_batch,
+       CAST(COALESCE(r.repeated_earlier, 0) AS BIGINT) AS repeated_earlier, s.bad_status
+FROM simple s LEFT JOIN rep r USING (_loaded_at)"""
+
+BY_QUERY.update(
+    {
+        # maintained tables must end equal to the models they maintain
+        "staged_orders_upsert": STG_ORDERS_SQL,
+        "stream_latest_orders": STG_ORDERS_SQL,
+        "incremental_fct_orders": FCT_ORDERS_SQL,
+        "stream_gmv_daily": GMV_DAILY_SQL,
+        "stream_gate_counts": STREAM_GATE_COUNTS_SQL,
+    }
+)

@@ -19,6 +19,7 @@ from ordermart.operators.dedup import top_n_per_group
 from ordermart.operators.lookup import bounded_broadcast
 from ordermart.operators.ranking import count_below
 from ordermart.plans.metrics import order_items_in_fact, state_category_spend
+from ordermart.runtime import shared_dir
 
 
 def _share(numerator: str, denominator: str):
@@ -189,15 +190,22 @@ def customer_cohort_retention(fct: DataFrame, customers: DataFrame) -> DataFrame
 def rfm_features(fct: DataFrame, customers: DataFrame) -> DataFrame:
     """Recency (days before the reference day), frequency and monetary value per person.
 
-    The reference day is the day after the latest order date.
+    The reference day is the day after the latest order date. The per-person
+    table is checkpointed to the shared folder: the three rankings and the
+    reference day all read it without recomputing the fact.
     """
     orders = person_orders(fct, customers).where(F.col("purchased_at").isNotNull())
-    latest = orders.agg(F.max("order_date").alias("m")).collect()[0]["m"]
-    per_person = orders.groupBy("customer_unique_id").agg(
-        F.max("purchased_at").alias("_last"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.sum(cents("total_paid")).alias("_monetary_cents"),
+    shared_dir(orders.sparkSession)
+    per_person = (
+        orders.groupBy("customer_unique_id")
+        .agg(
+            F.max("purchased_at").alias("_last"),
+            F.count(F.lit(1)).alias("frequency"),
+            F.sum(cents("total_paid")).alias("_monetary_cents"),
+        )
+        .checkpoint()
     )
+    latest = per_person.agg(F.max("_last")).collect()[0][0]
     if latest is None:
         reference = F.lit(None).cast("date")
     else:

@@ -27,28 +27,41 @@ def publish_view(df: DataFrame, name: str) -> None:
 
 def _commits(spark: SparkSession, path: str) -> DataFrame | None:
     log = f"{path}/{COMMITS}"
-    return spark.read.parquet(log) if path_exists(spark, log) else None
+    return spark.read.schema(COMMIT_SCHEMA).parquet(log) if path_exists(spark, log) else None
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the latest committed version of the table at path, or None."""
+COMMIT_SCHEMA = "version string, committed_ns bigint, rows bigint, note string"
+
+
+def current_commit(spark: SparkSession, path: str) -> tuple[str, str | None] | None:
+    """(folder, note) of the latest committed version of the table at path, or None."""
     commits = _commits(spark, path)
     if commits is None:
         return None
-    latest = commits.orderBy(F.col("committed_ns").desc()).select("version").limit(1).collect()
-    return f"{path}/{latest[0]['version']}" if latest else None
+    latest = commits.orderBy(F.col("committed_ns").desc()).select("version", "note").limit(1).collect()
+    return (f"{path}/{latest[0]['version']}", latest[0]["note"]) if latest else None
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest committed version of the table at path, or None."""
+    commit = current_commit(spark, path)
+    return commit[0] if commit else None
+
 
+def publish_table(df: DataFrame, path: str, note: str | None = None) -> int:
+    """Write df as a new version of the table at path, commit it, and return its row count.
 
-def publish_table(df: DataFrame, path: str) -> int:
-    """Write df as a new version of the table at path, commit it, and return its row count."""
+    note is stored with the commit, for callers that track progress (for
+    example the last load applied to an incrementally maintained table).
+    """
     spark = df.sparkSession
     version = f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     observed = Observation(f"publish-{uuid.uuid4().hex}")
     df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{path}/{version}")
     rows = int(observed.get["rows"])
-    spark.createDataFrame([(version, time.time_ns(), rows)], "version string, committed_ns bigint, rows bigint").write.mode(
-        "append"
-    ).parquet(f"{path}/{COMMITS}")
+    spark.createDataFrame([(version, time.time_ns(), rows, note)], COMMIT_SCHEMA).write.mode("append").parquet(
+        f"{path}/{COMMITS}"
+    )
     return rows
 
 
