@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import quality, source_tests, versions
-from ordermart.plans import approx, incremental, marts, metrics, monitoring, pipeline, reports, staging
+from ordermart.plans import approx, incremental, marts, metrics, models, monitoring, pipeline, reports, staging
 from ordermart.runtime import fresh_dir
 from ordermart.sources.tables import RawReader, parquet_catalog, table_path
 from ordermart.streaming import jobs as streaming_jobs
@@ -413,3 +413,27 @@ def stream_gmv_daily(spark: SparkSession, root: str) -> DataFrame:
 def stream_gate_counts(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "stream_gate_counts")
     return streaming_jobs.stream_gate_counts(spark, table_path(root, "raw_orders"), work)
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def _order_features(spark: SparkSession, root: str) -> DataFrame:
+    return models.order_features(_w(spark, root).fct)
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return models.customer_segments(w.fct, w.customers)
+
+
+def delivery_days_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.delivery_days_model(_order_features(spark, root))
+
+
+def late_delivery_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return models.late_delivery_classifier(_order_features(spark, root))
+
+
+def review_score_from_text(spark: SparkSession, root: str) -> DataFrame:
+    return models.review_score_from_text(_w(spark, root).stg["stg_order_reviews"])
