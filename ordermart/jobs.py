@@ -42,6 +42,11 @@ class Warehouse:
     def fct(self) -> DataFrame:
         return self.marts["fct_orders"]
 
+    @property
+    def core(self) -> DataFrame:
+        """The fact without review columns, for metrics that use none."""
+        return self.marts["order_core"]
+
     @property
     def items(self) -> DataFrame:
         return self.stg["stg_order_items"]
@@ -131,25 +136,25 @@ def payment_mix_per_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gmv_daily(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.gmv_daily(_w(spark, root).fct)
+    return metrics.gmv_daily(_w(spark, root).core)
 
 
 def gmv_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.gmv_monthly(_w(spark, root).fct)
+    return metrics.gmv_monthly(_w(spark, root).core)
 
 
 def delivery_rate(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.delivery_rate(_w(spark, root).fct)
+    return metrics.delivery_rate(_w(spark, root).core)
 
 
 def delivery_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return metrics.delivery_rate_by_state(w.fct, w.customers)
+    return metrics.delivery_rate_by_state(w.core, w.customers)
 
 
 def avg_ticket(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return metrics.avg_ticket(w.fct, w.items, w.customers, w.products)
+    return metrics.avg_ticket(w.core, w.items, w.customers, w.products)
 
 
 def seller_score(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +162,7 @@ def seller_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cycle_time(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.cycle_time(_w(spark, root).fct)
+    return metrics.cycle_time(_w(spark, root).core)
 
 
 # ---------------------------------------------------------------- reports
@@ -165,12 +170,12 @@ def cycle_time(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return reports.seller_monthly_revenue(w.fct, w.items)
+    return reports.seller_monthly_revenue(w.core, w.items)
 
 
 def top_sellers_per_state(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return reports.top_sellers_per_state(w.fct, w.items, w.sellers)
+    return reports.top_sellers_per_state(w.core, w.items, w.sellers)
 
 
 def shipping_limit_breaches(spark: SparkSession, root: str) -> DataFrame:
@@ -180,7 +185,7 @@ def shipping_limit_breaches(spark: SparkSession, root: str) -> DataFrame:
 
 def category_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return reports.category_revenue_monthly(w.fct, w.items, w.products)
+    return reports.category_revenue_monthly(w.core, w.items, w.products)
 
 
 def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -190,22 +195,22 @@ def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def top_categories_per_state(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return reports.top_categories_per_state(w.fct, w.items, w.customers, w.products)
+    return reports.top_categories_per_state(w.core, w.items, w.customers, w.products)
 
 
 def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return reports.repeat_customers(w.fct, w.customers)
+    return reports.repeat_customers(w.core, w.customers)
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return reports.customer_cohort_retention(w.fct, w.customers)
+    return reports.customer_cohort_retention(w.core, w.customers)
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return reports.rfm_scores(w.fct, w.customers)
+    return reports.rfm_scores(w.core, w.customers)
 
 
 def payment_type_share(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +219,7 @@ def payment_type_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_payment_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    return reports.order_payment_mismatch(_w(spark, root).fct)
+    return reports.order_payment_mismatch(_w(spark, root).core)
 
 
 def review_response_time(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +246,7 @@ def geolocation_centroids(spark: SparkSession, root: str) -> DataFrame:
 def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     centroids = reports.geolocation_centroids(w.raw("raw_geolocation"))
-    return reports.seller_customer_distance(w.fct, w.items, w.customers, w.sellers, centroids)
+    return reports.seller_customer_distance(w.core, w.items, w.customers, w.sellers, centroids)
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
@@ -276,11 +281,11 @@ def order_status_history(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return approx.approx_distinct_customers_monthly(w.fct, w.customers)
+    return approx.approx_distinct_customers_monthly(w.core, w.customers)
 
 
 def approx_delivery_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_delivery_quantiles(_w(spark, root).fct)
+    return approx.approx_delivery_quantiles(_w(spark, root).core)
 
 
 def approx_heavy_sellers(spark: SparkSession, root: str) -> DataFrame:
@@ -419,12 +424,12 @@ def stream_gate_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _order_features(spark: SparkSession, root: str) -> DataFrame:
-    return models.order_features(_w(spark, root).fct)
+    return models.order_features(_w(spark, root).core)
 
 
 def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return models.customer_segments(w.fct, w.customers)
+    return models.customer_segments(w.core, w.customers)
 
 
 def delivery_days_model(spark: SparkSession, root: str) -> DataFrame:

@@ -93,14 +93,14 @@ def latest_review_per_order(reviews: DataFrame) -> DataFrame:
     )
 
 
-def fct_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row per staged order with timing, money, payment mix, latest review and flags."""
-    review = latest_review_per_order(reviews).select("order_id", "review_score", "review_comment_message")
-    joined = (
-        orders.join(item_totals(items), "order_id", "left")
-        .join(payment_mix(payments), "order_id", "left")
-        .join(review, "order_id", "left")
-    )
+def order_core(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """The order fact without its two review columns: one row per staged order.
+
+    Metrics that use no review column read this instead of the full fact; the
+    rows are the same, since the review join adds at most one row per order,
+    and the review deduplication (with its free text) never runs for them.
+    """
+    joined = orders.join(item_totals(items), "order_id", "left").join(payment_mix(payments), "order_id", "left")
     return joined.select(
         "order_id",
         "customer_id",
@@ -118,8 +118,6 @@ def fct_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
         from_cents(F.coalesce(F.col("_paid_cents"), F.lit(0))).alias("total_paid"),
         "payment_methods_count",
         "payment_types",
-        "review_score",
-        "review_comment_message",
         F.coalesce(F.col("order_status") == F.lit("delivered"), F.lit(False)).alias("is_delivered"),
         F.coalesce(F.col("delivered_at") <= F.col("estimated_delivery_at"), F.lit(False)).alias("is_on_time"),
         day_start("purchased_at").alias("order_date"),
@@ -127,6 +125,13 @@ def fct_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
     )
 
 
+def fct_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per staged order with timing, money, payment mix, latest review and flags."""
+    review = latest_review_per_order(reviews).select("order_id", "review_score", "review_comment_message")
+    core = order_core(orders, items, payments)
+    return core.join(review, "order_id", "left").select(*FCT_ORDERS_COLUMNS)
+
+
 def dim_customers(stg_customers: DataFrame) -> DataFrame:
     return stg_customers.select(
         "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"
@@ -205,13 +210,17 @@ def dim_sellers_one_review(sellers: DataFrame, items: DataFrame, reviews: DataFr
     return _publish_sellers(sellers, metrics)
 
 
+MART_NAMES = ("fct_orders", "dim_customers", "dim_products", "dim_sellers")
+
+
 def build_all(stg: Mapping[str, DataFrame]) -> LazyFrames:
-    """The four marts from the staging models, each built on first use."""
+    """The four marts (and the review-free order core) from the staging models, each built on first use."""
     return LazyFrames(
         {
             "fct_orders": lambda: fct_orders(
                 stg["stg_orders"], stg["stg_order_items"], stg["stg_order_payments"], stg["stg_order_reviews"]
             ),
+            "order_core": lambda: order_core(stg["stg_orders"], stg["stg_order_items"], stg["stg_order_payments"]),
             "dim_customers": lambda: dim_customers(stg["stg_customers"]),
             "dim_products": lambda: dim_products(stg["stg_products"]),
             "dim_sellers": lambda: dim_sellers(stg["stg_sellers"], stg["stg_order_items"], stg["stg_order_reviews"]),
@@ -228,6 +237,7 @@ __all__ = [
     "dim_sellers_one_review",
     "fct_orders",
     "item_totals",
+    "order_core",
     "latest_review_per_order",
     "payment_mix",
     "payment_mix_per_order",

@@ -51,7 +51,7 @@ def mart_path(warehouse: str, name: str) -> str:
 def build_marts(spark: SparkSession, stg: Mapping[str, DataFrame], warehouse: str) -> DataFrame:
     """Rebuild the four marts in full as new committed table versions. Returns mart, row_count."""
     built = marts.build_all(stg)
-    counts = [(name, store.publish_table(built[name], mart_path(warehouse, name))) for name in built]
+    counts = [(name, store.publish_table(built[name], mart_path(warehouse, name))) for name in marts.MART_NAMES]
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 
 
