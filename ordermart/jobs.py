@@ -442,3 +442,16 @@ def late_delivery_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def review_score_from_text(spark: SparkSession, root: str) -> DataFrame:
     return models.review_score_from_text(_w(spark, root).stg["stg_order_reviews"])
+
+
+# ---------------------------------------------------------------- scorecards
+
+
+def seller_delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return reports.seller_delivery_scorecard(w.core, w.items)
+
+
+def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return reports.category_review_scores(w.fct, w.items, w.products)

@@ -837,3 +837,32 @@ BY_QUERY.update(
         "stream_gate_counts": STREAM_GATE_COUNTS_SQL,
     }
 )
+
+SELLER_DELIVERY_SCORECARD_SQL = _q(
+    """, pairs AS (
+  SELECT DISTINCT i.order_id, i.seller_id FROM stg_order_items i WHERE i.seller_id IS NOT NULL),
+d AS (
+  SELECT p.seller_id, f.is_on_time, f.days_vs_estimate
+  FROM pairs p JOIN fct_orders f USING (order_id) WHERE f.is_delivered AND f.delivered_at IS NOT NULL)
+SELECT seller_id, count(*) AS delivered_orders, count_if(is_on_time) AS on_time_orders,
+       count_if(is_on_time) / count(*) AS on_time_share, avg(days_vs_estimate) AS avg_days_vs_estimate,
+       max(CASE WHEN days_vs_estimate > 0 THEN days_vs_estimate END) AS max_days_late
+FROM d GROUP BY seller_id"""
+)
+CATEGORY_REVIEW_SCORES_SQL = _q(
+    """, oc AS (
+  SELECT DISTINCT i.order_id, p.product_category_name_en AS category
+  FROM stg_order_items i LEFT JOIN dim_products p USING (product_id)),
+r AS (
+  SELECT oc.category, f.order_month, f.review_score
+  FROM oc JOIN fct_orders f USING (order_id) WHERE f.review_score IS NOT NULL)
+SELECT category, order_month, count(*) AS reviewed_orders, avg(review_score) AS avg_score,
+       count_if(review_score <= 2) / count(*) AS low_score_share
+FROM r GROUP BY category, order_month"""
+)
+BY_QUERY.update(
+    {
+        "seller_delivery_scorecard": SELLER_DELIVERY_SCORECARD_SQL,
+        "category_review_scores": CATEGORY_REVIEW_SCORES_SQL,
+    }
+)

@@ -427,3 +427,51 @@ def late_arrival_report(raw_orders: DataFrame) -> DataFrame:
         "orders",
         (F.sum("rows").over(running) / F.sum("rows").over(everything)).alias("cumulative_share"),
     )
+
+
+# ---------------------------------------------------------------- delivery and review scorecards
+
+
+def seller_delivery_scorecard(fct: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller, over delivered orders holding its items: on-time share, mean and worst lateness.
+
+    An order counts once for each seller with items in it. Only orders with
+    status 'delivered' and a delivery time count.
+    """
+    delivered = fct.where(F.col("is_delivered") & F.col("delivered_at").isNotNull()).select(
+        "order_id", "is_on_time", "days_vs_estimate"
+    )
+    pairs = (
+        items.where(F.col("seller_id").isNotNull())
+        .select("order_id", "seller_id")
+        .distinct()
+        .join(delivered, "order_id", "inner")
+    )
+    return pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if("is_on_time").alias("on_time_orders"),
+        (F.count_if("is_on_time") / F.count(F.lit(1))).alias("on_time_share"),
+        F.avg("days_vs_estimate").alias("avg_days_vs_estimate"),
+        F.max(F.when(F.col("days_vs_estimate") > 0, F.col("days_vs_estimate"))).alias("max_days_late"),
+    )
+
+
+def category_review_scores(fct: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Mean latest-review score and share of low scores (1 or 2) per English category and purchase month.
+
+    An order counts once per category it holds items of; orders without a
+    review score are left out.
+    """
+    reviewed = fct.where(F.col("review_score").isNotNull()).select("order_id", "order_month", "review_score")
+    order_categories = (
+        items.join(_product_categories(products), "product_id", "left").select("order_id", "category").distinct()
+    )
+    return (
+        order_categories.join(reviewed, "order_id", "inner")
+        .groupBy("category", "order_month")
+        .agg(
+            F.count(F.lit(1)).alias("reviewed_orders"),
+            F.avg("review_score").alias("avg_score"),
+            (F.count_if(F.col("review_score") <= 2) / F.count(F.lit(1))).alias("low_score_share"),
+        )
+    )
