@@ -17,7 +17,7 @@ from ordermart.functions import (
 )
 from ordermart.operators.dedup import top_n_per_group
 from ordermart.operators.lookup import bounded_broadcast
-from ordermart.operators.ranking import count_below
+from ordermart.operators.ranking import BELOW, MEASURE, VALUE, count_below_many
 from ordermart.plans.metrics import order_items_in_fact, state_category_spend
 from ordermart.runtime import shared_dir
 
@@ -219,32 +219,35 @@ def rfm_features(fct: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _oriented(value: str, worse_is_larger: bool):
-    key = F.col(value).cast("double")
-    return -key if worse_is_larger else key
-
-
-def _quintile(features: DataFrame, value: str, worse_is_larger: bool, score: str) -> DataFrame:
-    """Score 1..5 = 1 + floor(5 * persons strictly worse / persons); equal values share a score."""
-    ranked, persons = count_below(features.select(_oriented(value, worse_is_larger).alias("_order")), "_order")
-    scored = ranked.select(
-        "_order",
-        (F.floor(F.lit(5) * F.col("below") / F.lit(max(persons, 1))) + 1).cast("long").alias(score),
-    )
-    return bounded_broadcast(scored)
+RFM_MEASURES = (
+    # (column, a larger value is worse, score column)
+    ("recency_days", True, "r_score"),
+    ("frequency", False, "f_score"),
+    ("_monetary_cents", False, "m_score"),
+)
 
 
 def rfm_scores(fct: DataFrame, customers: DataFrame) -> DataFrame:
-    """Recency, frequency and monetary value per person with quintile scores."""
+    """Recency, frequency and monetary value per person with quintile scores.
+
+    score = 1 + floor(5 * (persons strictly worse) / persons); equal values share
+    a score. Each measure is oriented so that "worse" means "smaller", and all
+    three are ranked in one distributed pass (ordermart.operators.ranking).
+    """
     features = rfm_features(fct, customers)
+    oriented = features.select(
+        *[(-F.col(c) if worse_is_larger else F.col(c)).cast("double").alias(f"_o{i}") for i, (c, worse_is_larger, _) in enumerate(RFM_MEASURES)]
+    )
+    ranked, persons = count_below_many(oriented, [f"_o{i}" for i in range(len(RFM_MEASURES))])
     out = features
-    for value, worse_is_larger, score in (
-        ("recency_days", True, "r_score"),
-        ("frequency", False, "f_score"),
-        ("_monetary_cents", False, "m_score"),
-    ):
-        scores = _quintile(features, value, worse_is_larger, score)
-        out = out.withColumn("_order", _oriented(value, worse_is_larger)).join(scores, "_order", "left").drop("_order")
+    for i, (c, worse_is_larger, score) in enumerate(RFM_MEASURES):
+        n = max(persons.get(i, 0), 1)
+        scores = ranked.where(F.col(MEASURE) == i).select(
+            F.col(VALUE).alias(f"_o{i}"),
+            (F.floor(F.lit(5) * F.col(BELOW) / F.lit(n)) + 1).cast("long").alias(score),
+        )
+        key = (-F.col(c) if worse_is_larger else F.col(c)).cast("double")
+        out = out.withColumn(f"_o{i}", key).join(bounded_broadcast(scores), f"_o{i}", "left").drop(f"_o{i}")
     return out.select("customer_unique_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 

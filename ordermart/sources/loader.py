@@ -2,7 +2,7 @@
 
 Layout under a warehouse folder:
 
-    <warehouse>/_load_ledger/          append-only log of load and reset events
+    <warehouse>/_load_ledger/<table>/  append-only log of the table's load and reset events
     <warehouse>/<table>/<batch>/       Parquet rows written by one load of a table
 
 A file is identified by its path, length and modification time. A load lists
@@ -17,7 +17,8 @@ file is deleted.
 
 The row path has no shuffle: parse, filter, stamp and write run in the scan's
 tasks, split across files (and within files unless the table holds quoted
-multi-line text).
+multi-line text). Tables load concurrently; each has its own ledger folder, so
+no two writers ever append to the same folder.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ import hashlib
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,25 +72,25 @@ class UnknownTable(ValueError):
     pass
 
 
-def _ledger_path(warehouse: str) -> str:
-    return f"{warehouse.rstrip('/')}/{LEDGER}"
+def _ledger_path(warehouse: str, table: str) -> str:
+    return f"{warehouse.rstrip('/')}/{LEDGER}/{table}"
 
 
-def ledger(spark: SparkSession, warehouse: str) -> DataFrame:
-    """All ledger events (empty when nothing was loaded yet)."""
-    path = _ledger_path(warehouse)
+def ledger(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """The table's ledger events (empty when nothing was loaded yet)."""
+    path = _ledger_path(warehouse, table)
     if not path_exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
-def _append_ledger(spark: SparkSession, warehouse: str, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(_ledger_path(warehouse))
+def _append_ledger(spark: SparkSession, warehouse: str, table: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(_ledger_path(warehouse, table))
 
 
 def active_loads(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Load events of a table recorded after its latest reset."""
-    events = ledger(spark, warehouse).where(F.col("table_name") == table)
+    events = ledger(spark, warehouse, table)
     last_reset = events.where(F.col("event") == "reset").agg(F.max("recorded_ns")).collect()[0][0]
     loads = events.where(F.col("event") == "load")
     return loads if last_reset is None else loads.where(F.col("recorded_ns") > F.lit(last_reset))
@@ -177,6 +179,7 @@ def load_table(
     _append_ledger(
         spark,
         warehouse,
+        spec.name,
         [(spec.name, "load", p, n, m, batch, rows, rejected, loaded_at, now) for p, n, m in new_files],
     )
     return LoadResult(spec.name, rows, rejected, LOADED if rows + rejected > 0 else EMPTY)
@@ -201,23 +204,30 @@ def load_all(
     warehouse: str,
     loaded_at: str,
     tables: Sequence[str] | None = None,
+    parallelism: int = 4,
 ) -> list[LoadResult]:
-    """Load the chosen tables (all by default); one table's failure does not stop the others."""
+    """Load the chosen tables (all by default), up to parallelism at a time.
+
+    One table's failure does not stop the others. Results keep the order of tables.
+    """
     names = _resolve(tables)
     create_missing_tables(spark, warehouse, names)
-    results = []
-    for name in names:
+
+    def one(name: str) -> LoadResult:
         try:
-            results.append(load_table(spark, RAW_TABLES[name], sources[name], warehouse, loaded_at))
+            return load_table(spark, RAW_TABLES[name], sources[name], warehouse, loaded_at)
         except Exception as exc:
-            results.append(LoadResult(name, 0, 0, ERROR, f"{type(exc).__name__}: {exc}"[:1000]))
-    return results
+            return LoadResult(name, 0, 0, ERROR, f"{type(exc).__name__}: {exc}"[:1000])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
+        return list(pool.map(one, names))
 
 
 def reset_tables(spark: SparkSession, warehouse: str, tables: Sequence[str]) -> None:
     """Empty tables by recording a reset: their earlier batches and load history stop counting."""
     now = time.time_ns()
-    _append_ledger(spark, warehouse, [(t, "reset", None, None, None, None, None, None, None, now) for t in tables])
+    for t in tables:
+        _append_ledger(spark, warehouse, t, [(t, "reset", None, None, None, None, None, None, None, now)])
 
 
 def reload_tables(
