@@ -16,7 +16,6 @@ from ordermart.functions import (
     to_timestamp,
 )
 from ordermart.operators.dedup import top_n_per_group
-from ordermart.operators.lookup import bounded_broadcast
 from ordermart.operators.ranking import BELOW, MEASURE, VALUE, count_below_many
 from ordermart.plans.metrics import order_items_in_fact, state_category_spend
 from ordermart.runtime import shared_dir
@@ -247,7 +246,9 @@ def rfm_scores(fct: DataFrame, customers: DataFrame) -> DataFrame:
             (F.floor(F.lit(5) * F.col(BELOW) / F.lit(n)) + 1).cast("long").alias(score),
         )
         key = (-F.col(c) if worse_is_larger else F.col(c)).cast("double")
-        out = out.withColumn(f"_o{i}", key).join(bounded_broadcast(scores), f"_o{i}", "left").drop(f"_o{i}")
+        # one row per distinct value: small for recency and frequency, up to one per person for
+        # money, so the join strategy is left to adaptive execution's measured sizes
+        out = out.withColumn(f"_o{i}", key).join(scores, f"_o{i}", "left").drop(f"_o{i}")
     return out.select("customer_unique_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
