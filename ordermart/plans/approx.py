@@ -11,11 +11,12 @@ from ordermart.plans.reports import person_orders
 EXACT_BELOW = 5000
 
 
-def approx_distinct_customers_monthly(fct: DataFrame, customers: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_customers_monthly(fct: DataFrame, customers: DataFrame, lg_k: int = 14) -> DataFrame:
     """Orders and distinct buying persons per purchase month.
 
-    Large months use a HyperLogLog++ sketch (relative standard error rsd), so
-    no month's persons are gathered in one place. Months whose estimate is
+    Large months use a DataSketches HLL sketch (relative standard error about
+    1.04 / sqrt(2^lg_k), 0.8% by default), so no month's persons are gathered
+    in one place. Months whose estimate is
     below EXACT_BELOW, where a sketch's error of a few persons is a large share,
     are counted exactly in a second pass over just those months. Only one
     summary row per month reaches the driver.
@@ -23,7 +24,7 @@ def approx_distinct_customers_monthly(fct: DataFrame, customers: DataFrame, rsd:
     base = person_orders(fct, customers).select("order_month", "customer_unique_id")
     estimates = base.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_unique_id", rsd).alias("_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", lg_k)).alias("_estimate"),
     ).collect()
     small = [r["order_month"] for r in estimates if r["_estimate"] < EXACT_BELOW]
     exact = {}

@@ -84,10 +84,21 @@ def load_volume_by_day(read: Reader, tables: Sequence[str] | None = None) -> Dat
 
 
 EXACT_BELOW = 1000
+LG_K = 14
 
 
-def column_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """Per column: rows, exact NULL count, and distinct non-NULL values (HyperLogLog++ estimate).
+def distinct_sketch(c: str, lg_k: int = LG_K):
+    """Estimated distinct non-NULL values of a column: a DataSketches HLL sketch.
+
+    Its buffer is one compact binary value, so many columns can share one
+    aggregation; relative standard error is about 1.04 / sqrt(2^lg_k), and
+    small cardinalities are counted almost exactly.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_k))
+
+
+def column_profile(df: DataFrame, table: str, lg_k: int = LG_K) -> DataFrame:
+    """Per column: rows, exact NULL count, and distinct non-NULL values (HLL sketch estimate).
 
     Columns whose estimate is small are counted exactly in a second pass, so a
     low-cardinality column reports its true number of distinct values.
@@ -96,7 +107,7 @@ def column_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
     stats = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(cols)],
-        *[F.approx_count_distinct(c, rsd).alias(f"_ad{i}") for i, c in enumerate(cols)],
+        *[distinct_sketch(c, lg_k).alias(f"_ad{i}") for i, c in enumerate(cols)],
     ).collect()[0]
     small = [i for i, _ in enumerate(cols) if stats[f"_ad{i}"] < EXACT_BELOW]
     exact = {}
@@ -113,7 +124,7 @@ def column_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_column_profile(read: Reader, tables: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
+def approx_column_profile(read: Reader, tables: Sequence[str] | None = None, lg_k: int = LG_K) -> DataFrame:
     """Column profiles of every raw table, lineage columns included."""
     names = list(tables or RAW_TABLES)
-    return _union([column_profile(read(t), t, rsd) for t in names])
+    return _union([column_profile(read(t), t, lg_k) for t in names])
