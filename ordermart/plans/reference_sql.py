@@ -441,7 +441,7 @@ FROM z LEFT JOIN centroids cc ON cc.zip_prefix = z.customer_zip LEFT JOIN centro
 )
 
 
-def _checks(rule: str, uses: list[tuple[str, str, str]]) -> str:
+def _rule_uses(rule: str, uses: list[tuple[str, str, str]]) -> str:
     parts = [
         f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, count_if({cond}) AS unexpected_count,"
         f" count_if({cond}) = 0 AS success FROM {t}"
@@ -450,7 +450,7 @@ def _checks(rule: str, uses: list[tuple[str, str, str]]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-CHECK_NOT_NULL_SQL = _checks(
+CHECK_NOT_NULL_SQL = _rule_uses(
     "not_null",
     [
         (t, c, f"{c} IS NULL")
@@ -471,7 +471,7 @@ CHECK_NOT_NULL_SQL = _checks(
         ]
     ],
 )
-CHECK_IN_SET_SQL = _checks(
+CHECK_IN_SET_SQL = _rule_uses(
     "in_set",
     [
         (
@@ -499,7 +499,7 @@ def _num_bad(c: str, lo: float | None, hi: float | None) -> str:
     return f"{c} IS NOT NULL AND ({' OR '.join(conds)})"
 
 
-CHECK_BETWEEN_SQL = _checks(
+CHECK_BETWEEN_SQL = _rule_uses(
     "between",
     [
         ("raw_order_items", "price", _num_bad("price", 0.01, None)),
@@ -509,7 +509,7 @@ CHECK_BETWEEN_SQL = _checks(
         ("raw_order_reviews", "review_score", _num_bad("review_score", 1, 5)),
     ],
 )
-CHECK_LENGTH_SQL = _checks(
+CHECK_LENGTH_SQL = _rule_uses(
     "length", [("raw_customers", "customer_state", "customer_state IS NOT NULL AND length(customer_state) <> 2")]
 )
 CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
