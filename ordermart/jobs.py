@@ -269,7 +269,11 @@ def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_address_history(spark: SparkSession, root: str) -> DataFrame:
-    return versions.address_history(parquet_catalog(spark, root)("raw_customers"))
+    """The address history written to a history table, then written again as a rerun would: it merges."""
+    history = versions.address_history(parquet_catalog(spark, root)("raw_customers"))
+    path = f"{fresh_dir(spark, 'customer_address_history')}/customer_address_history"
+    versions.merge_into(spark, history, path, ["customer_id", "version"])
+    return versions.merge_into(spark, history, path, ["customer_id", "version"])
 
 
 def order_status_history(spark: SparkSession, root: str) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.sources import store
+
 
 def change_runs(df: DataFrame, key: str, time_col: str, values: Sequence[str]) -> DataFrame:
     """Number consecutive runs of equal values (NULL equal to NULL) per key, ordered by time.
@@ -67,3 +69,18 @@ def status_history(raw_orders: DataFrame) -> DataFrame:
     """Status steps per order as seen across loads."""
     runs = change_runs(raw_orders, "order_id", "_loaded_at", ["order_status"])
     return runs.select("order_id", F.col("run").alias("step"), "order_status", "first_seen", "rows")
+
+
+def merge_into(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Merge rows into the versioned table at path by key: new rows replace stored rows of the same key.
+
+    A rerun over the same input writes the same table again, never a second
+    copy of its rows. Returns the stored table.
+    """
+    if store.current_commit(spark, path) is None:
+        store.publish_table(rows, path)
+    else:
+        stored = store.read_table(spark, path)
+        kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+        store.publish_table(kept.unionByName(rows.select(*stored.columns)), path)
+    return store.read_table(spark, path)
