@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.llm import bpe, exact_dedup, html_text
+from ordermart.llm import bpe, decontamination, exact_dedup, html_text, line_dedup, ngram_join, pii, secret_scan, toxicity
 from ordermart.llm.workers import map_arrow
 
 
@@ -17,6 +17,36 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without the passages that another document, or an earlier place, already holds."""
+    return line_dedup.remove_repeated(table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Classes of near-duplicate documents: sets of four-word shingles with a Jaccard similarity of at least 0.85."""
+    return ngram_join.near_duplicates(table(spark, sf_dir, "documents"), ngram_join.Likeness(words=4, percent=85)).drop("locator")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    return pii.personal_data_report(table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labels."""
+    return toxicity.toxicity_report(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which benchmark items occur in which documents, allowing for substituted words."""
+    return decontamination.find_passages(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark")).drop("locator")
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and positions of credentials in every document."""
+    return secret_scan.secret_report(table(spark, sf_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts: one row per document."""
     return exact_dedup.find_copies(table(spark, sf_dir, "documents")).drop("locator")
