@@ -38,7 +38,7 @@ from ordermart.llm.workers import map_arrow
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 IN_WORD = np.array([b not in (0x20, *range(0x09, 0x0E)) for b in range(256)])
 #: N-grams that the order puts last because many texts share them: the most frequent ones, at most so many.
-COMMON_NGRAMS = 200_000
+COMMON_NGRAMS = 1_000_000
 #: Members and sets in one block of a group.
 BLOCK_MEMBERS, BLOCK_SETS = 1_000_000, 2_000
 
@@ -97,30 +97,46 @@ def ngrams(texts: Layout, n: int, weights: np.ndarray) -> tuple[np.ndarray, np.n
     )
 
 
-def distinct(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs, by owner, then value."""
+def distinct(owner: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Positions of the distinct pairs, by owner, then value."""
     order = np.lexsort((values, owner))
     owner, values = owner[order], values[order]
     first = np.ones(len(owner), bool)
     first[1:] = (owner[1:] != owner[:-1]) | (values[1:] != values[:-1])
-    return owner[first], values[first]
+    return order[first]
+
+
+def digests_of(sizes: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """A digest of each text's set, from the distinct n-grams of all texts in any order within a text."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
+    ends = np.cumsum(sizes)
+    return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+
+
+def unseen(digests: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which digests occur for the first time in this task."""
+    new = np.zeros(len(digests), bool)
+    for i, digest in enumerate(digests.tolist()):
+        if digest not in seen:
+            seen.add(digest)
+            new[i] = True
+    return new
 
 
 def profile(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Three kinds of rows: size and digest of each text's set; counts of frequent words; counts of n-grams that several texts share."""
     plain = np.zeros(1 << 16, np.int64)
+    seen: set[int] = set()
     for batch in batches:
         sizes, digests, shared = [], [], []
         words = np.zeros(1 << 16, np.int64)
         for texts, layout in laid_out((t.as_py() for t in batch.column("text")), LOWER):
             owner, grams, _, hashes = ngrams(layout, n, plain)
-            owner, grams = distinct(owner, grams)
-            size = np.bincount(owner, minlength=len(texts))
-            total = np.zeros(len(texts), np.uint64)
-            np.add.at(total, owner, mix(grams))
-            sizes.append(size)
-            digests.append(mix(total + size.astype(np.uint64)))
-            shared.append(grams)
+            chosen = distinct(owner, grams)
+            owner, grams = owner[chosen], grams[chosen]
+            sizes.append(np.bincount(owner, minlength=len(texts)))
+            digests.append(digests_of(sizes[-1], grams))
+            shared.append(grams[unseen(digests[-1], seen)[owner]])  # copies do not make an n-gram common
             words += np.bincount(hashes >> np.uint64(48), minlength=1 << 16)
         grams, counts = np.unique(np.concatenate(shared or [np.empty(0, np.uint64)]), return_counts=True)
         grams, counts = grams[counts > 1], counts[counts > 1]
@@ -131,7 +147,7 @@ def profile(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             pa.array(np.repeat(np.array([0, 1, 2], np.int32), [rows, len(often), len(grams)])),
             pa.chunked_array([batch.column("doc_id").cast(pa.int64()), pa.nulls(len(often) + len(grams), pa.int64())]).combine_chunks(),
             pa.concat_arrays([batch.column("locator"), none(len(often) + len(grams))]),
-            pa.array(np.concatenate([*digests, often.astype(np.uint64), grams]).view(np.int64) if rows else np.empty(0, np.int64)),
+            pa.array(np.concatenate([*digests, often, grams.view(np.int64)]) if rows else np.empty(0, np.int64)),
             pa.array(np.concatenate([*sizes, words[often], counts]).astype(np.int64) if rows else np.empty(0, np.int64)),
         ], names=["kind", "doc_id", "locator", "key", "n"])
 
@@ -146,23 +162,24 @@ def global_order(profiles: DataFrame) -> Order:
     return Order(weights, np.sort(common.view(np.uint64)))
 
 
-def ordered_sets(texts: list[str | None], n: int, order: Order) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For consecutive texts: sizes of their sets, and the members of all in global order."""
+def ordered_sets(texts: list[str | None], n: int, order: Order) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For consecutive texts: sizes and digests of their sets, and the members of all in global order."""
     for some, layout in laid_out(texts, LOWER):
         owner, grams, commonness, _ = ngrams(layout, n, order.words)
-        owner, keys = distinct(owner, order.keys(grams, commonness))
-        yield np.bincount(owner, minlength=len(some)), keys
+        keys = order.keys(grams, commonness)
+        chosen = distinct(owner, keys)
+        sizes = np.bincount(owner[chosen], minlength=len(some))
+        yield sizes, digests_of(sizes, grams[chosen]), keys[chosen]
 
 
 def postings(likeness: Likeness, shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every member of every set's prefix: key, n (set size) and digest."""
+    """A row for every member of every distinct set's prefix: key, n (set size) and digest."""
+    seen: set[int] = set()
     for batch in batches:
-        digests, at = batch.column("digest").to_numpy(), 0
-        for sizes, keys in ordered_sets(batch.column("text").to_pylist(), likeness.words, shared.value):
+        for sizes, digests, keys in ordered_sets(batch.column("text").to_pylist(), likeness.words, shared.value):
             rank = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            first = rank < np.repeat(likeness.prefix(sizes), sizes)
-            columns = [keys[first].view(np.int64), np.repeat(sizes, sizes)[first], np.repeat(digests[at : at + len(sizes)], sizes)[first]]
-            at += len(sizes)
+            first = rank < np.repeat(np.where(unseen(digests, seen), likeness.prefix(sizes), 0), sizes)
+            columns = [keys[first].view(np.int64), np.repeat(sizes, sizes)[first], np.repeat(digests, sizes)[first]]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "n", "digest"])
 
 
@@ -188,14 +205,18 @@ def meetings(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def members(n: int, shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """digest and set (its ordered members, 8 bytes each) of each text."""
+    """For each text, a row for each of its blocks: hub, i, j, digest and members (in order, 8 bytes each)."""
     for batch in batches:
         sets: list[bytes] = []
-        for sizes, keys in ordered_sets(batch.column("text").to_pylist(), n, shared.value):
+        for sizes, _, keys in ordered_sets(batch.column("text").to_pylist(), n, shared.value):
             ends = np.cumsum(sizes) * 8
             data = keys.astype(">u8").tobytes()
             sets.extend(data[end - 8 * size : end] for size, end in zip(sizes.tolist(), ends.tolist()))
-        yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(sets, pa.binary())], names=["digest", "members"])
+        blocks = batch.column("blocks")
+        for row, found in enumerate(blocks):
+            hub, i, j = (found.values.field(name) for name in ("hub", "i", "j"))
+            digest = batch.column("digest").take(pa.array([row] * len(hub)))
+            yield pa.RecordBatch.from_arrays([hub, i, j, digest, pa.array([sets[row]] * len(hub), pa.binary())], names=["hub", "i", "j", "digest", "members"])
 
 
 class PrefixTree:
@@ -292,13 +313,12 @@ def block_links(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def in_blocks(groups: DataFrame) -> DataFrame:
-    """Rows of groups (hub, digest, members) dealt to pairs of blocks (i, j); a group of usual size is one block."""
-    size = F.octet_length("members") / 8
-    blocks = F.ceil(F.greatest(F.sum(size) / BLOCK_MEMBERS, F.count("*") / BLOCK_SETS)).cast("int")
+    """Rows of groups (hub, digest, n) dealt to pairs of blocks (i, j); a group of usual size is one block."""
+    blocks = F.ceil(F.greatest(F.sum("n") / BLOCK_MEMBERS, F.count("*") / BLOCK_SETS)).cast("int")
     counted = groups.groupBy("hub").agg(blocks.alias("blocks"))
     own = F.pmod(F.hash("digest"), F.col("blocks"))
     dealt = groups.join(counted, "hub").withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return dealt.select("hub", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "digest", "members")
+    return dealt.select("digest", "hub", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
 
 
 def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -313,18 +333,18 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     own = profiles.where("kind = 0").select("doc_id", "locator", F.col("key").alias("digest"), "n")
     order = context.broadcast(global_order(profiles))  # at most COMMON_NGRAMS and 65,536 numbers
 
-    # One text for each distinct set: copies neither meet nor are compared.
-    chosen = own.where("n > 0").groupBy("digest").agg(F.min("locator").alias("locator"))
-    single = docs.join(chosen, "locator").select("digest", "text")
-    rows = map_arrow(single, partial(postings, likeness, order), "key long, n long, digest long")
+    rows = map_arrow(docs.select("text"), partial(postings, likeness, order), "key long, n long, digest long")
     rows = rows.repartition("key").sortWithinPartitions("key", "n", "digest")
     met = stored(map_arrow(rows, partial(meetings, likeness.percent), "hub long, digest long").distinct(), "meetings")
 
-    hubs = met.select("hub", F.col("hub").alias("digest")).distinct()
-    groups = met.unionByName(hubs)
-    needed = groups.select("digest").distinct()
-    sets = stored(map_arrow(docs.join(chosen.join(needed, "digest"), "locator").select("digest", "text"), partial(members, likeness.words, order), "digest long, members binary"), "sets")
-    blocks = in_blocks(groups.join(sets, "digest")).repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+    # One text for each set that meets another; its members go to all its blocks.
+    chosen = own.where("n > 0").groupBy("digest").agg(F.min("locator").alias("locator"), F.first("n").alias("n"))
+    groups = met.unionByName(met.select("hub", F.col("hub").alias("digest")).distinct()).join(chosen.select("digest", "n"), "digest")
+    dealt = in_blocks(groups).groupBy("digest").agg(F.collect_list(F.struct("hub", "i", "j")).alias("blocks"))
+    placed = stored(dealt.join(chosen, "digest").select("locator", "digest", "blocks"), "blocks")
+    texts = docs.select("locator", "text").join(placed.hint("merge"), "locator").select("text", "digest", "blocks")  # placed grows with docs
+    blocks = map_arrow(texts, partial(members, likeness.words, order), "hub long, i int, j int, digest long, members binary")
+    blocks = blocks.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
     roots = components(map_arrow(blocks, partial(block_links, likeness), "a long, b long"))
 
     rooted = own.join(roots, own["digest"] == roots["node"], "left").withColumn("root", F.coalesce("root", "digest"))
