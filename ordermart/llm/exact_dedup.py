@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from ordermart.llm.tables import ascii_lower, from_files, locator, stored
 from ordermart.runtime import fresh_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on the executors' disks; without preallocated files, which take megabytes for each state partition.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def copy_groups(index: DataFrame, index_path: str, files_per_batch: int) -> DataFrame:
@@ -42,15 +45,17 @@ def copy_groups(index: DataFrame, index_path: str, files_per_batch: int) -> Data
         batch.write.mode("overwrite").parquet(path := f"{updates}/{number}")
         written.append(path)
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         query = (
             stream.groupBy("digest").agg(*columns).writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", fresh_dir(spark, "copy-state")).trigger(availableNow=True).start()
         )
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     if not written:
         return index.groupBy("digest").agg(*columns)  # an empty table starts no micro-batch
