@@ -132,11 +132,24 @@ def votes_of(sample: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return votes
 
 
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def with_mean(odds: np.ndarray, mean: float) -> np.ndarray:
+    """Probabilities whose log odds are the given ones plus one constant, which gives them the wanted mean."""
+    low, high = -60.0, 60.0
+    for _ in range(50):
+        middle = (low + high) / 2
+        low, high = (middle, high) if sigmoid(odds + middle).mean() < mean else (low, middle)
+    return sigmoid(odds + low)
+
+
 def label_model(votes: np.ndarray, balance: float, rounds: int = 25) -> np.ndarray:
     """Posterior probability of toxic for each row of votes, from the votes and the known share of toxic texts.
 
     Expectation-maximisation over each voter's rates on toxic and clean texts. Voters whose votes
-    correlate strongly within the classes share the weight of one voter.
+    correlate strongly within the classes count as one voter.
     """
     posterior = np.where(votes.sum(1) >= 2, 0.9, 0.02)
     for _ in range(rounds):
@@ -145,29 +158,31 @@ def label_model(votes: np.ndarray, balance: float, rounds: int = 25) -> np.ndarr
         expected = np.outer(posterior, on_toxic) + np.outer(1 - posterior, on_clean)
         rest = (votes - expected).astype(np.float32)
         spread = np.sqrt((rest**2).sum(0)) + 1e-6
-        together = (rest.T @ rest) / np.outer(spread, spread) > CORRELATED
-        np.fill_diagonal(together, True)
-        share = 1 / together.sum(1)
-        fires = (np.log(on_toxic) - np.log(on_clean)) * share
-        odds = np.log(balance / (1 - balance)) + votes @ fires  # a silent voter abstains: its term may belong to another language
-        updated = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        together = ((rest.T @ rest) / np.outer(spread, spread) > CORRELATED).astype(np.float32)
+        np.fill_diagonal(together, 1)
+        shares = votes / np.maximum(votes @ together, 1)  # of the correlated voters, those that fire on a text share one vote
+        updated = with_mean(shares @ (np.log(on_toxic) - np.log(on_clean)), balance)  # a silent voter abstains: its term may belong to another language
         if np.abs(updated - posterior).max() < 1e-4:
             return updated
         posterior = updated
     return posterior
 
 
-def fit_linear(features: np.ndarray, target: np.ndarray, rounds: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression on soft labels, by accelerated gradient steps."""
-    weights = ahead = np.zeros(features.shape[1] + 1)
-    step = 4 / (features.sum(1).max() + 1)
-    for i in range(rounds):
-        predicted = 1 / (1 + np.exp(-np.clip(features @ ahead[1:] + ahead[0], -30, 30)))
-        error = (predicted - target) / len(target)
-        slope = np.concatenate([[error.sum()], error @ features + penalty * ahead[1:]])
-        moved = ahead - step * slope
-        ahead = moved + i / (i + 3) * (moved - weights)
-        weights = moved
+def fit_linear(features: np.ndarray, target: np.ndarray, rounds: int = 15, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression on soft labels, by Newton's method with steps of bounded size."""
+    inputs = np.column_stack([np.ones(len(features), np.float32), features])
+    ridge = np.full(inputs.shape[1], penalty)
+    ridge[0] = 1e-8
+    weights = np.zeros(inputs.shape[1])
+    for _ in range(rounds):
+        predicted = sigmoid(inputs @ weights.astype(np.float32))
+        slope = inputs.T @ (predicted - target).astype(np.float32) / len(target) + ridge * weights
+        curve = (inputs * (predicted * (1 - predicted)).astype(np.float32)[:, None]).T @ inputs / len(target)
+        step = np.linalg.solve(curve + np.diag(ridge), slope)
+        step *= min(1, 3 / max(1e-9, np.abs(step).max()))
+        weights -= step
+        if np.abs(step).max() < 1e-3:
+            break
     return weights[1:], float(weights[0])
 
 
@@ -182,7 +197,7 @@ class ToxicityModel:
         for lowered, layout in laid_out((text or "").lower() for text in texts):
             owner, term = self.lexicon.found(layout)
             out.append(self.intercept + np.bincount(owner, self.weights[term], len(lowered)))
-        return 1 / (1 + np.exp(-np.clip(np.concatenate(out), -30, 30))) if out else np.empty(0)
+        return sigmoid(np.concatenate(out)) if out else np.empty(0)
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = 12_000, size: int = 600) -> ToxicityModel | None:
