@@ -42,7 +42,9 @@ def chunks_of(texts: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     for back in range(1, ROLLING):
         same = owner[back:] == owner[:-back]
         rolling[back:] += np.where(same, lines[:-back] * np.uint64(2 * back + 1), np.uint64(0))
-    closes = (mix(rolling) % np.uint64(MEAN_LINES) == 0) | long
+    closes = mix(rolling) % np.uint64(MEAN_LINES) == 0
+    closes[1:] &= ~closes[:-1]  # of boundaries in a row, the first counts, so that chunks have several lines
+    closes |= long
     closes[:-1] |= long[1:] | (owner[1:] != owner[:-1])
     closes[-1:] = True
     last = np.flatnonzero(closes)

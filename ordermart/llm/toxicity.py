@@ -2,8 +2,8 @@
 
 Many voters look at a text: each term of a lexicon (words and word beginnings that
 labelled toxic texts use far more than others) and a few patterns. A generative
-label model estimates, without labels, how often each voter fires on toxic and on
-clean texts, and how voters correlate beyond that; correlated voters share their
+label model estimates how often each voter fires on toxic and on clean
+texts, and how voters correlate beyond that; correlated voters share their
 weight. Its posterior probabilities are the labels of a linear classifier over
 the terms, which then scores every whole text.
 
@@ -38,6 +38,8 @@ PATTERNS = (re.compile(r"!{2,}"), re.compile(r"\b[A-Z]{4,}\b(?:\W+[A-Z]{3,}\b){2
 PREDICTED_FROM = 0.7
 #: Correlation within the classes from which two voters depend on each other.
 CORRELATED = 0.6
+#: Weight of the labelled rates in the label model; a lone voter cannot be judged by agreement with others.
+LABEL_WEIGHT = 5
 
 
 def terms_of(texts: Layout) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +111,8 @@ def mine_lexicon(sample: DataFrame, size: int, least: int = 5, log_odds: float =
     return np.sort(np.array([row.term for row in best], np.int64).view(np.uint64))
 
 
-def votes_of(sample: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """A row per sampled text, a column per term and pattern: which voters fire."""
+def votes_of(sample: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """Which voters fire (a row per sampled text, a column per term and pattern), and the texts' labels."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,13 +125,13 @@ def votes_of(sample: DataFrame, lexicon: Lexicon) -> np.ndarray:
                     fired[first + owner].append(term)
             for voters, text in zip(fired, texts):
                 voters.extend(len(lexicon.terms) + i for i, pattern in enumerate(PATTERNS) if pattern.search(text or ""))
-            yield pa.RecordBatch.from_arrays([pa.array(fired, pa.list_(pa.int32()))], names=["fired"])
+            yield pa.RecordBatch.from_arrays([pa.array(fired, pa.list_(pa.int32())), batch.column("toxic").cast(pa.int32())], names=["fired", "toxic"])
 
-    rows = map_arrow(sample, vote, "fired array<int>").collect()  # at most as many as the sample has, some numbers each
+    rows = map_arrow(sample, vote, "fired array<int>, toxic int").collect()  # at most as many as the sample has, some numbers each
     votes = np.zeros((len(rows), len(lexicon.terms) + len(PATTERNS)), np.float32)
     for row, found in zip(votes, rows):
         row[found.fired] = 1
-    return votes
+    return votes, np.array([float(row.toxic > 0) for row in rows])
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -145,23 +147,27 @@ def with_mean(odds: np.ndarray, mean: float) -> np.ndarray:
     return sigmoid(odds + low)
 
 
-def label_model(votes: np.ndarray, balance: float, rounds: int = 25) -> np.ndarray:
-    """Posterior probability of toxic for each row of votes, from the votes and the known share of toxic texts.
+def label_model(votes: np.ndarray, known: np.ndarray, rounds: int = 25) -> np.ndarray:
+    """Posterior probability of toxic for each row of votes.
+
+    known holds the labels. They give the share of toxic texts, and each voter's rates as a prior
+    that weighs LABEL_WEIGHT times as much as the votes; a label does not decide its own text's posterior.
 
     Expectation-maximisation over each voter's rates on toxic and clean texts. Voters whose votes
     correlate strongly within the classes count as one voter.
     """
+    seen_toxic, seen_clean = LABEL_WEIGHT * known @ votes, LABEL_WEIGHT * (1 - known) @ votes
     posterior = np.where(votes.sum(1) >= 2, 0.9, 0.02)
     for _ in range(rounds):
-        on_toxic = (posterior @ votes + 0.1) / (posterior.sum() + 1)
-        on_clean = ((1 - posterior) @ votes + 0.01) / ((1 - posterior).sum() + 1)
+        on_toxic = (posterior @ votes + seen_toxic + 0.1) / (posterior.sum() + LABEL_WEIGHT * known.sum() + 1)
+        on_clean = ((1 - posterior) @ votes + seen_clean + 0.01) / ((1 - posterior).sum() + LABEL_WEIGHT * (1 - known).sum() + 1)
         expected = np.outer(posterior, on_toxic) + np.outer(1 - posterior, on_clean)
         rest = (votes - expected).astype(np.float32)
         spread = np.sqrt((rest**2).sum(0)) + 1e-6
         together = ((rest.T @ rest) / np.outer(spread, spread) > CORRELATED).astype(np.float32)
         np.fill_diagonal(together, 1)
         shares = votes / np.maximum(votes @ together, 1)  # of the correlated voters, those that fire on a text share one vote
-        updated = with_mean(shares @ (np.log(on_toxic) - np.log(on_clean)), balance)  # a silent voter abstains: its term may belong to another language
+        updated = with_mean(shares @ (np.log(on_toxic) - np.log(on_clean)), known.mean())  # a silent voter abstains: its term may belong to another language
         if np.abs(updated - posterior).max() < 1e-4:
             return updated
         posterior = updated
@@ -207,9 +213,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 12_000, size: int = 600)
     if not len(terms):
         return None
     lexicon = Lexicon(terms)
-    votes = votes_of(sample, lexicon)
-    balance = sample.agg(F.avg((F.col("toxic") > 0).cast("double"))).first()[0]
-    weights, intercept = fit_linear(votes[:, : len(terms)], label_model(votes, balance))
+    votes, known = votes_of(sample, lexicon)
+    weights, intercept = fit_linear(votes[:, : len(terms)], label_model(votes, known))
     return ToxicityModel(lexicon, weights, intercept)
 
 
