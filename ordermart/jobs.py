@@ -232,7 +232,7 @@ def score_by_delay(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_missing_children(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return reports.orders_missing_children(w.fct, w.stg["stg_order_reviews"])
+    return reports.orders_missing_children(w.core, w.stg["stg_order_reviews"])
 
 
 def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -269,11 +269,10 @@ def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_address_history(spark: SparkSession, root: str) -> DataFrame:
-    """The address history written to a history table, then written again as a rerun would: it merges."""
+    """The address history, merged into a history table: each customer's versions replace those stored before."""
     history = versions.address_history(parquet_catalog(spark, root)("raw_customers"))
     path = f"{fresh_dir(spark, 'customer_address_history')}/customer_address_history"
-    versions.merge_into(spark, history, path, ["customer_id", "version"])
-    return versions.merge_into(spark, history, path, ["customer_id", "version"])
+    return versions.merge_into(spark, history, path, ["customer_id"])
 
 
 def order_status_history(spark: SparkSession, root: str) -> DataFrame:

@@ -1 +1 @@
-"""Reusable DataFrame operators: latest row per key, bounded lookups, quality rules, source tests, ranks and change runs."""
+"""Reusable DataFrame operators: latest row per key, quality rules, source tests, ranks and change runs."""

@@ -72,7 +72,7 @@ def status_history(raw_orders: DataFrame) -> DataFrame:
 
 
 def merge_into(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Merge rows into the versioned table at path by key: new rows replace stored rows of the same key.
+    """Merge rows into the versioned table at path by key: new rows replace all stored rows of the same key.
 
     A rerun over the same input writes the same table again, never a second
     copy of its rows. Returns the stored table.
@@ -81,6 +81,6 @@ def merge_into(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[s
         store.publish_table(rows, path)
     else:
         stored = store.read_table(spark, path)
-        kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+        kept = stored.join(rows.select(*keys).distinct(), list(keys), "left_anti")
         store.publish_table(kept.unionByName(rows.select(*stored.columns)), path)
     return store.read_table(spark, path)

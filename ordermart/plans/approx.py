@@ -8,37 +8,16 @@ from pyspark.sql import functions as F
 from ordermart.plans.reports import person_orders
 
 
-EXACT_BELOW = 5000
-
-
 def approx_distinct_customers_monthly(fct: DataFrame, customers: DataFrame, lg_k: int = 14) -> DataFrame:
     """Orders and distinct buying persons per purchase month.
 
-    Large months use a DataSketches HLL sketch (relative standard error about
-    1.04 / sqrt(2^lg_k), 0.8% by default), so no month's persons are gathered
-    in one place. Months whose estimate is
-    below EXACT_BELOW, where a sketch's error of a few persons is a large share,
-    are counted exactly in a second pass over just those months. Only one
-    summary row per month reaches the driver.
+    Every month uses one DataSketches HLL sketch, so no month's persons are gathered in one place.
+    The relative standard error is about 1.04 / sqrt(2^lg_k), 0.8% by default; small months are
+    counted almost exactly.
     """
     base = person_orders(fct, customers).select("order_month", "customer_unique_id")
-    estimates = base.groupBy("order_month").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", lg_k)).alias("_estimate"),
-    ).collect()
-    small = [r["order_month"] for r in estimates if r["_estimate"] < EXACT_BELOW]
-    exact = {}
-    if small:
-        months = [m for m in small if m is not None]
-        chosen = F.col("order_month").isin(months) if months else F.lit(False)
-        if None in small:
-            chosen = chosen | F.col("order_month").isNull()
-        exact = {
-            r[0]: r[1]
-            for r in base.where(chosen).groupBy("order_month").agg(F.count_distinct("customer_unique_id")).collect()
-        }
-    rows = [(r["order_month"], int(r["orders"]), max(int(exact.get(r["order_month"], r["_estimate"])), 1)) for r in estimates]
-    return base.sparkSession.createDataFrame(rows, "order_month timestamp_ntz, orders bigint, persons_estimate bigint")
+    persons = F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", lg_k))
+    return base.groupBy("order_month").agg(F.count(F.lit(1)).alias("orders"), F.greatest(persons, F.lit(1)).alias("persons_estimate"))
 
 
 def approx_delivery_quantiles(fct: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -83,7 +83,6 @@ def load_volume_by_day(read: Reader, tables: Sequence[str] | None = None) -> Dat
     )
 
 
-EXACT_BELOW = 1000
 LG_K = 14
 
 
@@ -98,30 +97,14 @@ def distinct_sketch(c: str, lg_k: int = LG_K):
 
 
 def column_profile(df: DataFrame, table: str, lg_k: int = LG_K) -> DataFrame:
-    """Per column: rows, exact NULL count, and distinct non-NULL values (HLL sketch estimate).
-
-    Columns whose estimate is small are counted exactly in a second pass, so a
-    low-cardinality column reports its true number of distinct values.
-    """
-    cols = df.columns
-    stats = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(cols)],
-        *[distinct_sketch(c, lg_k).alias(f"_ad{i}") for i, c in enumerate(cols)],
-    ).collect()[0]
-    small = [i for i, _ in enumerate(cols) if stats[f"_ad{i}"] < EXACT_BELOW]
-    exact = {}
-    if small:
-        row = df.agg(*[F.count_distinct(cols[i]).alias(f"_d{i}") for i in small]).collect()[0]
-        exact = {i: row[f"_d{i}"] for i in small}
-    spark = df.sparkSession
-    rows = [
-        (table, c, int(stats["_rows"]), int(stats[f"_null{i}"]), int(exact.get(i, stats[f"_ad{i}"])))
-        for i, c in enumerate(cols)
-    ]
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, rows bigint, nulls bigint, distinct_estimate bigint"
+    """Per column: rows, exact NULL count, and distinct non-NULL values (HLL sketch estimate), in one pass over the table."""
+    profile = lambda c: F.struct(
+        F.lit(c).alias("column_name"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(c).isNull()).alias("nulls"),
+        F.coalesce(distinct_sketch(c, lg_k), F.lit(0).cast("bigint")).alias("distinct_estimate"),
     )
+    return df.agg(F.array(*map(profile, df.columns)).alias("_columns")).select(F.lit(table).alias("table_name"), F.inline("_columns"))
 
 
 def approx_column_profile(read: Reader, tables: Sequence[str] | None = None, lg_k: int = LG_K) -> DataFrame:

@@ -204,11 +204,8 @@ def rfm_features(fct: DataFrame, customers: DataFrame) -> DataFrame:
         )
         .checkpoint()
     )
-    latest = per_person.agg(F.max("_last")).collect()[0][0]
-    if latest is None:
-        reference = F.lit(None).cast("date")
-    else:
-        reference = F.date_add(F.lit(latest).cast("timestamp_ntz").cast("date"), 1)
+    latest = per_person.agg(F.max("_last").cast("date")).collect()[0][0]  # a date, which no time zone shifts
+    reference = F.date_add(F.lit(latest).cast("date"), 1)
     return per_person.select(
         "customer_unique_id",
         F.datediff(reference, F.col("_last").cast("date")).cast("long").alias("recency_days"),

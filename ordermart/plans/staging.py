@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import to_double, to_long, to_timestamp
 from ordermart.operators.dedup import latest_per_key
-from ordermart.operators.lookup import bounded_broadcast
 from ordermart.plans.lazy import LazyFrames
 from ordermart.sources.tables import LOADED_AT, SOURCE_FILE, RawReader
 
@@ -250,7 +249,7 @@ def category_lookup(raw_translation: DataFrame) -> DataFrame:
 
 def stg_products(raw_products: DataFrame, raw_translation: DataFrame) -> DataFrame:
     """Products with the English category, falling back to the original name."""
-    lookup = bounded_broadcast(category_lookup(raw_translation))
+    lookup = category_lookup(raw_translation)
     translated = raw_products.join(lookup, "product_category_name", "left").withColumn(
         "product_category_name_en", F.coalesce(F.col("_category_en"), F.col("product_category_name"))
     )

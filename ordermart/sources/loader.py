@@ -217,7 +217,7 @@ def load_all(
         try:
             return load_table(spark, RAW_TABLES[name], sources[name], warehouse, loaded_at)
         except Exception as exc:
-            return LoadResult(name, 0, 0, ERROR, f"{type(exc).__name__}: {exc}"[:1000])
+            return LoadResult(name, 0, 0, ERROR, f"{type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
         return list(pool.map(one, names))
@@ -247,7 +247,7 @@ def reload_tables(
         try:
             reset_tables(spark, warehouse, [name])
         except Exception as exc:
-            results.append(LoadResult(name, 0, 0, ERROR, f"reset failed: {type(exc).__name__}: {exc}"[:1000]))
+            results.append(LoadResult(name, 0, 0, ERROR, f"reset failed: {type(exc).__name__}: {exc}"))
             continue
         results.extend(load_all(spark, sources, warehouse, loaded_at, [name]))
     return results

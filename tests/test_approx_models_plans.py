@@ -5,7 +5,7 @@ from __future__ import annotations
 import bisect
 
 import pytest
-from conftest import data_dir, duck
+from frames import data_dir, duck
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, data_dir, rows_of
+from frames import assert_same_rows, data_dir, rows_of
 from pyspark.sql import functions as F
 
 from ordermart.plans import incremental, pipeline, staging

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from frames import data_dir
 
 from ordermart.operators import quality
 from ordermart.plans import pipeline

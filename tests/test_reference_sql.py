@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck, rows_of, sql_rows
+from frames import assert_same_rows, data_dir, duck, rows_of, sql_rows
 from ordermart import jobs
 from ordermart.plans.reference_sql import BY_QUERY
 
