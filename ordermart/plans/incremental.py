@@ -28,7 +28,7 @@ from ordermart.sources.tables import LOADED_AT, RawReader
 
 ORDER_TABLES = ("raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews")
 
-_FMT = "%Y-%m-%d %H:%M:%S"
+_FMT = "%Y-%m-%d %H:%M:%S.%f"
 
 
 def _ts(value: str) -> Column:

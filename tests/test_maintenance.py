@@ -107,3 +107,9 @@ def test_staging_publishes_nothing_when_a_model_fails_to_type(spark, tmp_path):
     with pytest.raises(Exception, match="price"):
         pipeline.build_staging(spark, broken)
     assert not any(t.name in staging.MODELS for t in spark.catalog.listTables())
+
+
+def test_a_load_time_with_a_fraction_of_a_second_is_merged(spark, tmp_path):
+    raw = parquet_catalog(spark, data_dir("sf0.001"))("raw_orders")
+    raw = raw.where("order_id is not null").limit(1).withColumn("_loaded_at", F.lit("2024-01-01 06:00:00.25").cast("timestamp_ntz"))
+    assert incremental.maintain_staged_orders(spark, raw, str(tmp_path / "orders")).count() == 1
