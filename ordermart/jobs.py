@@ -298,33 +298,33 @@ def approx_heavy_sellers(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- quality checks and source tests
 
 
-def _gate_results(spark: SparkSession, root: str, run_name: str | None = None) -> DataFrame:
-    return quality.run_checkpoint(parquet_catalog(spark, root), quality.raw_suites(), run_name)
+def _check(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Results of the gate's rules of one kind, reading only the tables and columns they need."""
+    return quality.suite_rows(quality.run_checkpoint(parquet_catalog(spark, root), quality.of_kind(quality.raw_suites(), kind)))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return quality.suite_rows(_gate_results(spark, root), quality.NOT_NULL)
+    return _check(spark, root, quality.NOT_NULL)
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return quality.suite_rows(_gate_results(spark, root), quality.UNIQUE)
+    return _check(spark, root, quality.UNIQUE)
 
 
 def check_in_set(spark: SparkSession, root: str) -> DataFrame:
-    return quality.suite_rows(_gate_results(spark, root), quality.IN_SET)
+    return _check(spark, root, quality.IN_SET)
 
 
 def check_between(spark: SparkSession, root: str) -> DataFrame:
-    return quality.suite_rows(_gate_results(spark, root), quality.BETWEEN)
+    return _check(spark, root, quality.BETWEEN)
 
 
 def check_length(spark: SparkSession, root: str) -> DataFrame:
-    return quality.suite_rows(_gate_results(spark, root), quality.LENGTH)
+    return _check(spark, root, quality.LENGTH)
 
 
 def check_row_count(spark: SparkSession, root: str) -> DataFrame:
-    rows = quality.suite_rows(_gate_results(spark, root), quality.ROW_COUNT)
-    return rows.select("table_name", "row_count", "success")
+    return _check(spark, root, quality.ROW_COUNT).select("table_name", "row_count", "success")
 
 
 def run_source_tests(spark: SparkSession, root: str) -> DataFrame:

@@ -146,6 +146,12 @@ def raw_suites(row_bounds: Mapping[str, tuple[int | None, int | None]] | None =
     }
 
 
+def of_kind(suites: Mapping[str, Sequence[Rule]], kind: str) -> dict[str, list[Rule]]:
+    """The rules of one kind, by table; tables without any are left out and so not read."""
+    chosen = {table: [r for r in rules if r.kind == kind] for table, rules in suites.items()}
+    return {table: rules for table, rules in chosen.items() if rules}
+
+
 def _within(count: Column, rule: Rule) -> Column:
     ok = F.lit(True)
     if rule.min_value is not None:
@@ -223,9 +229,9 @@ def run_checkpoint(
     return out
 
 
-def suite_rows(results: DataFrame, rule: str) -> DataFrame:
-    """Results of one rule kind in the per-use report shape."""
-    return results.where(F.col("rule") == rule).select(
+def suite_rows(results: DataFrame) -> DataFrame:
+    """Rule results in the per-table report shape."""
+    return results.select(
         F.col("suite").alias("table_name"), "column_name", "row_count", "unexpected_count", "success"
     )
 

@@ -7,11 +7,13 @@ results are unions of small aggregates; nothing but those rows is collected.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.sources.tables import RAW_KEYS, RAW_TABLES
+from ordermart.sources.tables import LOADED_AT, RAW_KEYS, RAW_TABLES
 
 Reader = Callable[[str], DataFrame]
 
@@ -27,39 +29,24 @@ def duplicate_summary(df: DataFrame, table: str, keys: Sequence[str]) -> DataFra
     """rows, distinct_rows, null_keys, repeated_keys and multi_load_keys of one raw table.
 
     Whole rows are grouped once (repeats collapse in the map-side partial
-    aggregation); both the row totals and the per-key counts are read from that
-    grouping, and the two one-row results are combined by a global aggregate.
+    aggregation), then by key, then into one row that holds all five figures.
     """
-    keys = list(keys)
-    any_null = None
-    for k in keys:
-        any_null = F.col(k).isNull() if any_null is None else any_null | F.col(k).isNull()
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    totals = rows.agg(
-        F.sum("_n").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).alias("null_keys"),
+    any_null = reduce(or_, (F.col(k).isNull() for k in keys))
+    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = distinct_rows.groupBy(*keys).agg(
+        F.sum("_n").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        (F.min(LOADED_AT) < F.max(LOADED_AT)).alias("_loads_differ"),
     )
-    per_key = (
-        rows.where(~any_null)
-        .groupBy(*keys)
-        .agg(F.sum("_n").alias("_k"), F.count_distinct("_loaded_at").alias("_loads"))
-        .agg(
-            F.count_if(F.col("_k") > 1).alias("repeated_keys"),
-            F.count_if((F.col("_k") > 1) & (F.col("_loads") > 1)).alias("multi_load_keys"),
-        )
-    )
-    none = F.lit(None).cast("long")
-    both = totals.select(
-        "rows", "distinct_rows", "null_keys", none.alias("repeated_keys"), none.alias("multi_load_keys")
-    ).unionByName(
-        per_key.select(
-            none.alias("rows"), none.alias("distinct_rows"), none.alias("null_keys"), "repeated_keys", "multi_load_keys"
-        )
-    )
-    return both.agg(
+    repeated = ~any_null & (F.col("_rows") > 1)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return per_key.agg(
         F.lit(table).alias("table_name"),
-        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in ("rows", "distinct_rows", "null_keys", "repeated_keys", "multi_load_keys")],
+        total("_rows").alias("rows"),
+        total("_distinct").alias("distinct_rows"),
+        total(F.when(any_null, F.col("_rows"))).alias("null_keys"),
+        F.count_if(repeated).alias("repeated_keys"),
+        F.count_if(repeated & F.col("_loads_differ")).alias("multi_load_keys"),
     )
 
 

@@ -26,9 +26,9 @@ SUCCEEDED, FAILED, NOT_RUN = "succeeded", "failed", "not_run"
 def verify_typed(df: DataFrame) -> int:
     """Count the rows of a model while evaluating every column, so a bad cast fails here.
 
-    A plain count would let the optimizer prune the casts away.
+    A plain count would let the optimizer prune the casts away; a hash needs every value.
     """
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.count(F.struct(*df.columns)).alias("_all")).collect()[0]
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*df.columns)).alias("_all")).collect()[0]
     return int(row["rows"])
 
 

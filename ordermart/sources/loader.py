@@ -128,7 +128,9 @@ def raw_catalog(spark: SparkSession, warehouse: str):
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
-    """Landing files under source (a file or a folder of .csv files): path, length, modified_ns.
+    """Landing files under source: path, length, modified_ns.
+
+    source is a .csv file, a folder named like one that holds its parts, or a folder of .csv files.
 
     Only file metadata is read; the binary content column is pruned.
     """

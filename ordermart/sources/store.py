@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.runtime import path_exists
@@ -33,11 +33,16 @@ def _commits(spark: SparkSession, path: str) -> DataFrame | None:
 COMMIT_SCHEMA = "version string, committed_ns bigint, rows bigint, note string"
 
 
-def current_commit(spark: SparkSession, path: str) -> tuple[str, str | None] | None:
-    """(folder, note) of the latest committed version of the table at path, or None."""
+def current_commit(spark: SparkSession, path: str, among: Column | None = None) -> tuple[str, str | None] | None:
+    """(folder, note) of the latest committed version of the table at path, or None.
+
+    among is a condition on the commits' columns that limits the choice.
+    """
     commits = _commits(spark, path)
     if commits is None:
         return None
+    if among is not None:
+        commits = commits.where(among)
     latest = commits.orderBy(F.col("committed_ns").desc()).select("version", "note").limit(1).collect()
     return (f"{path}/{latest[0]['version']}", latest[0]["note"]) if latest else None
 

@@ -8,7 +8,7 @@ decides by load time, not by arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import cents, day_start, from_cents
@@ -17,7 +17,7 @@ from ordermart.plans import staging
 from ordermart.plans.incremental import upsert_latest
 from ordermart.sources import store
 from ordermart.sources.tables import LOADED_AT, RAW_TABLES
-from ordermart.streaming.sources import batch_note, last_batch, raw_stream, run_available
+from ordermart.streaming.sources import batch_note, before_batch, last_batch, raw_stream, run_available
 
 # ---------------------------------------------------------------- latest staged orders
 
@@ -78,20 +78,17 @@ def gmv_sink(spark: SparkSession, work: str):
     paths = {t: f"{work}/{_MODELS[t].name}" for t in GMV_TABLES}
     gmv_path = f"{work}/gmv_daily"
 
-    def current(t: str) -> DataFrame | None:
-        return store.read_table(spark, paths[t]) if store.current_commit(spark, paths[t]) else None
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= last_batch(spark, gmv_path):
             return
         batch = batch.persist()
         ids = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-        before = current("raw_orders")
-        old_days = _order_days(before, ids) if before is not None else None
+        before = {t: before_batch(spark, paths[t], batch_id) for t in GMV_TABLES}
+        old_days = _order_days(before["raw_orders"], ids) if before["raw_orders"] is not None else None
         for t in GMV_TABLES:
             rows = batch.where(F.col("table_name") == t).select(f"{t}.*")
-            store.publish_table(upsert_latest(current(t), rows, _MODELS[t]), paths[t], note=batch_note(batch_id))
-        orders, items, payments = (current(t) for t in GMV_TABLES)
+            store.publish_table(upsert_latest(before[t], rows, _MODELS[t]), paths[t], note=batch_note(batch_id))
+        orders, items, payments = (store.read_table(spark, paths[t]) for t in GMV_TABLES)
         days = _order_days(orders, ids)
         if old_days is not None:
             days = days.unionByName(old_days)
@@ -140,39 +137,46 @@ def stream_gmv_daily(spark: SparkSession, table_paths: dict[str, str], work: str
 
 
 def gate_counts_sink(spark: SparkSession, work: str):
-    """foreachBatch function counting quality problems per load time, remembering seen order ids."""
-    seen_path = f"{work}/seen_order_ids"
+    """foreachBatch function counting quality problems per load time.
+
+    Kept across batches: how often each order id occurs in each load. The rows of a load may
+    arrive in several batches, in any order; repeats are counted over all that has arrived.
+    """
+    ids_path = f"{work}/order_ids_by_load"
     counts_path = f"{work}/gate_counts"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= last_batch(spark, counts_path):
             return
-        seen = store.read_table(spark, seen_path) if store.current_commit(spark, seen_path) else None
-        ids = batch.where(F.col("order_id").isNotNull())
-        first_here = ids.groupBy("order_id").agg(F.min(LOADED_AT).alias("_first"))
-        first = first_here if seen is None else first_here.unionByName(seen).groupBy("order_id").agg(F.min("_first").alias("_first"))
-        per_key = ids.groupBy(LOADED_AT, "order_id").agg(F.count(F.lit(1)).alias("_n")).join(first, "order_id", "left")
-        repeats = per_key.groupBy(LOADED_AT).agg(
-            F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("repeated_in_batch"),
-            F.coalesce(F.sum(F.when(F.col("_first") < F.col(LOADED_AT), F.col("_n"))), F.lit(0)).alias("repeated_earlier"),
+        ids = batch.where(F.col("order_id").isNotNull()).groupBy(LOADED_AT, "order_id").agg(F.count(F.lit(1)).alias("_n"))
+        known = before_batch(spark, ids_path, batch_id)
+        if known is not None:
+            ids = known.unionByName(ids).groupBy(LOADED_AT, "order_id").agg(F.sum("_n").alias("_n"))
+        store.publish_table(ids, ids_path, note=batch_note(batch_id))
+
+        first = F.min(LOADED_AT).over(Window.partitionBy("order_id"))  # one row for each load that holds the order
+        repeats = store.read_table(spark, ids_path).withColumn("_first", first).groupBy(F.col(LOADED_AT).alias("loaded_at")).agg(
+            F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).alias("repeated_in_batch"),
+            F.sum(F.when(F.col("_first") < F.col(LOADED_AT), F.col("_n")).otherwise(0)).alias("repeated_earlier"),
         )
         bad_status = F.col("order_status").isNotNull() & ~F.col("order_status").isin(list(quality.ORDER_STATUSES))
-        simple = batch.groupBy(LOADED_AT).agg(
+        simple = batch.groupBy(F.col(LOADED_AT).alias("loaded_at")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("order_id").isNull()).alias("null_order_id"),
             F.count_if(bad_status).alias("bad_status"),
         )
-        fresh = simple.join(repeats, LOADED_AT, "left").select(
-            F.col(LOADED_AT).alias("loaded_at"),
+        counted = before_batch(spark, counts_path, batch_id)
+        if counted is not None:
+            summed = ("rows", "null_order_id", "bad_status")
+            simple = counted.select("loaded_at", *summed).unionByName(simple).groupBy("loaded_at").agg(*(F.sum(c).alias(c) for c in summed))
+        fresh = simple.join(repeats, "loaded_at", "left").select(
+            "loaded_at",
             "rows",
             "null_order_id",
             F.coalesce("repeated_in_batch", F.lit(0)).cast("long").alias("repeated_in_batch"),
             F.coalesce("repeated_earlier", F.lit(0)).cast("long").alias("repeated_earlier"),
             "bad_status",
         )
-        store.publish_table(first, seen_path, note=batch_note(batch_id))
-        if store.current_commit(spark, counts_path):
-            fresh = store.read_table(spark, counts_path).unionByName(fresh)
         store.publish_table(fresh, counts_path, note=batch_note(batch_id))
 
     return apply

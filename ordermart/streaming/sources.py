@@ -14,6 +14,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.sources import store
 from ordermart.sources.tables import RAW_TABLES
@@ -51,5 +52,15 @@ def last_batch(spark: SparkSession, path: str) -> int:
     return int(commit[1].split(":", 1)[0])
 
 
+def before_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The table at path as the batches before this one left it, or None.
+
+    A sink that stores several tables starts from these versions, so a batch
+    replayed after a stop between two of its commits gives the same tables.
+    """
+    commit = store.current_commit(spark, path, F.substring_index("note", ":", 1).cast("long") < batch_id)
+    return spark.read.parquet(commit[0]) if commit else None
+
+
 def batch_note(batch_id: int, detail: str = "") -> str:
     return f"{batch_id}:{detail}"

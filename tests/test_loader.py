@@ -139,3 +139,14 @@ def test_empty_file_is_empty_not_skipped(spark, tmp_path):
     src = seller_file(tmp_path / "sellers.csv", 0)
     got = loader.load_all(spark, {"raw_sellers": src}, str(tmp_path / "wh"), "2024-01-02 06:00:00", ["raw_sellers"])
     assert (got[0].status, got[0].rows_loaded) == ("empty", 0)
+
+
+def test_a_file_stored_in_parts_keeps_its_name(spark, tmp_path):
+    folder = tmp_path / "landing" / "sellers.csv"
+    folder.mkdir(parents=True)
+    for part in ("part-0", "part-1"):
+        seller_file(folder / part, 2)
+    wh = str(tmp_path / "wh")
+    result = loader.load_all(spark, {"raw_sellers": str(folder)}, wh, "2024-01-02 06:00:00", ["raw_sellers"])
+    assert (result[0].status, result[0].rows_loaded) == ("loaded", 4)
+    assert {r["_source_file"] for r in loader.raw_table(spark, wh, "raw_sellers").collect()} == {"sellers.csv"}
