@@ -1,19 +1,25 @@
-"""Repeated passages removed from texts, found as content-defined chunks of lines.
+"""Repeated passages removed from texts: any fifty words in a row that stand elsewhere too, and shorter chunks of lines.
 
-Every line has a hash, and a rolling hash over neighbouring lines decides where a
-chunk ends. Boundaries so depend on the lines around them alone, and a passage is
-cut alike wherever it stands. A line of fifty words or more is a chunk of its own.
-Chunks that occur more than once anywhere are compared byte for byte with their
-first occurrence (by doc_id, then place), which stays; equal ones are removed.
+Of every fifty words in a row, the run of 25 with the least hash is their anchor. The choice
+depends on these fifty words alone, so a repeated passage has the same anchors wherever it
+stands, also inside lines. Neighbouring fifties with one anchor form a block. Blocks whose anchor
+occurs once are settled; the others are compared by a digest of their bytes: as a whole where
+equal, and by every fifty words in them where blocks around one anchor differ. So no
+repeated fifty words are missed, and passages go up to their last equal word.
 
-A chunk counts if it has at least ten words, and two lines or fifty words. Defined
-results: null and empty texts, and texts without repeated chunks, stay as they are;
-a text made up of repeated chunks becomes empty; of repeated rows the first keeps its text.
+Repeated chunks of fewer words count if they have at least ten words and two lines. A rolling
+hash over neighbouring lines decides where a chunk ends, so most are cut alike wherever they stand.
+
+What occurs first (by doc_id, then place) stays. Words are separated by white space. Defined
+results: null and empty texts, and texts without repeated passages, stay as they are; a text
+made up of repeated passages becomes empty; of repeated rows the first keeps its text.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +34,34 @@ IN_WORD = np.array([b not in (0x20, *range(0x09, 0x0E)) for b in range(256)])
 #: Lines that the rolling hash covers, and the mean number of lines to the next boundary.
 ROLLING, MEAN_LINES = 2, 4
 LEAST_WORDS, LONG_LINE = 10, 50
+#: Words in a row that count as a repeated passage, and words of an anchor.
+PASSAGE, ANCHOR = 50, 25
+WORD, SPACE = re.compile(rb"\S+"), re.compile(rb"\s*")
+
+
+def blocks_of(texts: Layout) -> tuple[np.ndarray, ...]:
+    """Text number, anchor, hash, first and last byte (exclusive) in its text of every block of passages with one anchor."""
+    starts, ends = texts.runs(IN_WORD)
+    if len(starts) < PASSAGE:
+        return (np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
+    runs = texts.hashes(starts[: len(starts) - ANCHOR + 1], ends[ANCHOR - 1 :])
+    least, width = np.arange(len(runs)), 1  # where the least hash of the next width runs is
+    while width <= PASSAGE - ANCHOR:
+        step = min(width, PASSAGE - ANCHOR + 1 - width)
+        here, further = least[:-step], least[step:]
+        least = np.where(runs[further] < runs[here], further, here)
+        width += step
+    owner = texts.text_of(starts)
+    passages = np.flatnonzero(owner[: len(least)] == owner[PASSAGE - 1 :])
+    new = np.flatnonzero(np.diff(least[passages], prepend=-1))
+    first, last = passages[new], passages[np.append(new[1:], len(passages))[: len(new)] - 1]
+    start, end, owner = starts[first], ends[last + PASSAGE - 1], owner[first]
+    begin = texts.begins[owner]
+    return owner, runs[least[first]], texts.hashes(start, end), start - begin, end - begin
 
 
 def chunks_of(texts: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash, first and last byte (exclusive) in its text of every chunk that counts."""
+    """Text number, hash, first and last byte (exclusive) in its text of every chunk of lines that counts and is shorter than a passage."""
     ends = np.flatnonzero(texts.data == 10)
     starts = np.concatenate([[0], ends[:-1] + 1])
     owner = texts.text_of(starts)
@@ -50,73 +80,92 @@ def chunks_of(texts: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     last = np.flatnonzero(closes)
     first = np.concatenate([[0], last[:-1] + 1])[: len(last)]
     words = words_before[last + 1] - words_before[first]
-    counts = (words >= LEAST_WORDS) & ((last > first) | (words >= LONG_LINE))
+    counts = (words >= LEAST_WORDS) & (words < PASSAGE) & (last > first)
     first, last = first[counts], last[counts]
     begin = texts.begins[owner[first]]
     return owner[first], texts.hashes(starts[first], ends[last]), starts[first] - begin, ends[last] - begin
 
 
-def index_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every chunk: its text's doc_id and locator, the chunk's hash and bytes."""
+def index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every block and chunk: its text's doc_id and locator, anchor (of a chunk, its hash), hash and bytes."""
     for batch in batches:
         at, columns = 0, []
         for texts, layout in laid_out(t.as_py() for t in batch.column("text")):
             owner, digest, start, end = chunks_of(layout)
-            columns.append((owner + at, digest.view(np.int64), start, end))
+            for number, anchor, key, first, last in (blocks_of(layout), (owner, digest, digest, start, end)):
+                columns.append((number + at, anchor.view(np.int64), key.view(np.int64), first.astype(np.int32), last.astype(np.int32)))
             at += len(texts)
         if columns:
-            row, *rest = (pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*columns))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("locator").take(row), *rest], names=["doc_id", "locator", "digest", "start", "end"])
+            row, *rest = (pa.array(np.concatenate(c)) for c in zip(*columns))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("locator").take(row), *rest], names=["doc_id", "locator", "anchor", "key", "start", "end"])
 
 
-def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the listed spans of each text, a row for every span."""
+def read_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with the digest of every listed block, and of every passage in the blocks to be compared by passages."""
     for batch in batches:
         rows, found = [], []
-        for row, (text, spans) in enumerate(zip(batch.column("text"), batch.column("spans").to_pylist())):
+        for row, (text, blocks) in enumerate(zip(batch.column("text"), batch.column("blocks").to_pylist())):
             data = text.as_py().encode()
-            found.extend((s["digest"], s["start"], s["end"], s["kept"], data[s["start"] : s["end"]]) for s in spans)
-            rows.extend([row] * len(spans))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
-        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)]
-        yield pa.RecordBatch.from_arrays([batch.column("locator").take(pa.array(rows, pa.int64())), *columns], names=["locator", "digest", "start", "end", "kept", "chunk"])
-
-
-def cut(text: str | None, spans: list[dict] | None) -> str | None:
-    """The text without the spans, and without the line feed after each."""
-    if not spans:
-        return text
-    data, kept, at = text.encode(), [], 0
-    for span in sorted(spans, key=lambda s: s["start"]):
-        kept.append(data[at : span["start"]])
-        at = span["end"] + 1
-    kept.append(data[at:])
-    out = b"".join(kept).decode()
-    return out[:-1] if at > len(data) and out.endswith("\n") else out
+            for block in blocks:
+                spans = [(block["start"], block["end"])]
+                if block["by_passage"]:
+                    words = [word.span() for word in WORD.finditer(data, *spans[0])]
+                    if len(words) > PASSAGE:
+                        spans.extend((first[0], last[1]) for first, last in zip(words, words[PASSAGE - 1 :]))
+                found.extend((blake2b(data[start:end], digest_size=16).digest(), start, end) for start, end in spans)
+                rows.extend([row] * len(spans))
+        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.binary(), pa.int32(), pa.int32()))]
+        row = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("locator").take(row), *columns], names=["doc_id", "locator", "digest", "start", "end"])
+
+
+def cut(text: str, spans: list[dict]) -> tuple[str, int]:
+    """The text without the spans, and how many passages they make up.
+
+    Of the white space before and after a passage, the one with more line feeds stays; at either end of the text, the outer one.
+    """
+    data = text.encode()
+    passages: list[list[int]] = []
+    for start, end in sorted((span["start"], span["end"]) for span in spans):
+        if passages and SPACE.match(data, passages[-1][1]).end() >= start:
+            passages[-1][1] = max(passages[-1][1], end)
+        else:
+            passages.append([start, end])
+    kept, at = [], 0
+    for start, end in passages:
+        text_before = data[at:start].rstrip()
+        before, at = data[at + len(text_before) : start], SPACE.match(data, end).end()
+        after = data[end:at]
+        outer = before if not kept and not text_before else after if at == len(data) else None
+        kept += [text_before, max(before, after, key=lambda space: space.count(b"\n")) if outer is None else outer]
+    return b"".join([*kept, data[at:]]).decode(), len(passages)
 
 
 def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = batch.column("spans").to_pylist()
-        texts = pa.array([cut(t.as_py(), s) if s else t.as_py() for t, s in zip(batch.column("text"), spans)], pa.string())
-        removed = pa.array([len(s or ()) for s in spans], pa.int64())
+        done = [cut(t.as_py(), s) if s else (t.as_py(), 0) for t, s in zip(batch.column("text"), batch.column("spans").to_pylist())]
+        texts, removed = pa.array([text for text, _ in done], pa.string()), pa.array([n for _, n in done], pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, removed], names=["doc_id", "text", "removed_chunks"])
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
-    """doc_id, text without repeated chunks, and removed_chunks (how many went) of every row of docs."""
+    """doc_id, text without repeated passages, and removed_chunks (how many went) of every row of docs."""
     docs = from_files(docs, "documents").select("doc_id", locator().alias("locator"), "text")
     kinds = dict(docs.dtypes)
-    index = stored(map_arrow(docs, index_chunks, f"doc_id {kinds['doc_id']}, locator {kinds['locator']}, digest long, start long, end long"), "chunks")
+    source = f"doc_id {kinds['doc_id']}, locator {kinds['locator']}"
     place = F.struct("doc_id", "locator", "start")
-    repeated = index.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    spans = index.join(repeated, "digest").select("locator", F.struct("digest", "start", "end", (place == F.col("first")).alias("kept")).alias("span"))
-    by_text = spans.groupBy(F.col("locator").alias("at")).agg(F.collect_list("span").alias("spans"))  # at most the chunks of one text
-
-    listed = docs.join(by_text, F.col("locator") == F.col("at")).select("locator", "text", "spans")
-    chunks = stored(map_arrow(listed, read_chunks, f"locator {kinds['locator']}, digest long, start long, end long, kept boolean, chunk binary"), "repeated")
-    kept = chunks.where("kept").select("digest", F.col("chunk").alias("kept_chunk"))
-    equal = chunks.where("not kept").join(kept, "digest").where("chunk = kept_chunk")
-    removed = equal.groupBy(F.col("locator").alias("at")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    index = stored(map_arrow(docs, index_blocks, f"{source}, anchor long, key long, start int, end int"), "blocks")
+    anchors = index.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("key") != F.max("key")).alias("differ")).where("n > 1").drop("n")
+    shared = stored(index.join(anchors, "anchor"), "shared")
+    # Where blocks around an anchor differ, the first of each kind stands for its equals.
+    first = shared.where("differ").groupBy("anchor", "key").agg(F.min(place).alias("first"))
+    blocks = shared.join(first, ["anchor", "key"], "left").select("locator", F.struct("start", "end", F.coalesce(place == F.col("first"), F.lit(False)).alias("by_passage")).alias("block"))
+    by_text = blocks.groupBy(F.col("locator").alias("at")).agg(F.collect_list("block").alias("blocks"))  # at most the blocks of one text
+
+    listed = docs.join(by_text, F.col("locator") == F.col("at")).select("doc_id", "locator", "text", "blocks")
+    passages = stored(map_arrow(listed, read_passages, f"{source}, digest binary, start int, end int"), "passages")
+    repeated = passages.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = passages.join(repeated, "digest").where(place != F.col("first"))
+    removed = later.groupBy(F.col("locator").alias("at")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marked = docs.join(removed, F.col("locator") == F.col("at"), "left").select("doc_id", "text", "spans")
     return map_arrow(marked, cut_texts, f"doc_id {kinds['doc_id']}, text string, removed_chunks long")

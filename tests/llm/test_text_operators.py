@@ -81,9 +81,22 @@ def test_repeated_passages_go_but_the_first_stays(spark):
     for i in (2, 3, 4):
         lines = found[i].text.split("\n")
         assert found[i].removed_chunks > 0 and set(own(i) + own(i + 50)) <= set(lines)
-        left = [passage.index(line) for line in lines if line in passage]  # chunks at the passage's ends reach into the text around
-        gap = max(b - a for a, b in zip([-1, *left], [*left, 40]))
-        assert len(left) == 41 - gap and gap > 20
+        assert not set(passage) & set(lines)
+
+
+def test_passages_of_any_lines_go_whole(spark):
+    rows, left = [], {}
+    for n in range(1, 11):
+        words = prose(7000 + n, 60)
+        passage = "\n".join(" ".join(words[60 * k // n : 60 * (k + 1) // n]) for k in range(n))
+        for copy in range(3):
+            i, before, after = 10 * n + copy, " ".join(prose(100 * n + copy, 13 + copy)), " ".join(prose(5000 + 100 * n + copy, 30))
+            rows.append((i, f"{before} {passage}\n{after}"))  # begins inside a line
+            left[i] = f"{before}\n{after}" if copy else rows[-1][1]
+    middle, around = " ".join(prose(1, 30)), [" ".join(prose(k, 15)) for k in range(2, 6)]
+    rows += [(500, f"{around[0]} {middle} {around[1]}"), *((i, f"{around[2]} {middle} {around[3]}") for i in (501, 502))]
+    left |= {500: rows[-3][1], 501: rows[-2][1], 502: ""}  # the first text with the middle shares too little
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated(docs_of(spark, rows)).collect()} == left
 
 
 def test_benchmark_passages_with_substituted_words(spark):
