@@ -5,11 +5,12 @@ words it skips may differ. The seeds of all benchmark items are joined with the
 seeds at every position of every text. Around each hit, the item's words are
 compared with the text's words at the same offset. An item counts as found where
 enough words agree within a window. The two masks are chosen so that any window
-of fifteen words with up to two substituted ones holds a seed without them.
+of fifteen words with up to two substituted ones holds a seed without them. Items
+of up to eleven words have seeds of their own: each half of the item, so that one
+word may differ, or the whole item where none may.
 
 Words are runs of letters and digits, in lower case. Defined results: null and
-empty texts and items match nothing, nor do items of fewer than eleven words;
-items shorter than the window must agree in the same share of their words. Repeated
+empty texts and items match nothing; items shorter than the window must agree in the same share of their words. Repeated
 rows are reported like any others.
 """
 
@@ -33,12 +34,32 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
 
 
-def with_seeds(rows: DataFrame) -> DataFrame:
-    """A row for every position and mask of rows with enough words: at and seed are added to the columns, which hold words."""
-    places = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN))
+def run_seed(at: Column, length: Column) -> Column:
+    return F.xxhash64(F.lit(-1), F.slice("words", at + 1, length))
+
+
+def with_seeds(rows: DataFrame, lengths: list[int]) -> DataFrame:
+    """A row for every position and mask, and for every run of one of the lengths: at and seed are added to the columns, which hold words.
+
+    Seeds that reach beyond the last word are those of fewer words.
+    """
+    least = min([SPAN, *lengths])
+    places = F.when(F.size("words") >= least, F.sequence(F.lit(0), F.size("words") - least))
     placed = rows.withColumn("at", F.explode_outer(places)).where("at is not null")  # a test of the size would compute the words twice
     seed = lambda number, mask: F.xxhash64(F.lit(number), *(F.get("words", F.col("at") + i) for i in mask))
-    return placed.withColumn("seed", F.explode(F.array(*(seed(i, mask) for i, mask in enumerate(MASKS)))))
+    runs = (run_seed(F.col("at"), F.lit(length)) for length in lengths)
+    return placed.withColumn("seed", F.explode(F.array(*(seed(i, mask) for i, mask in enumerate(MASKS)), *runs)))
+
+
+def with_short_seeds(items: DataFrame) -> DataFrame:
+    """A row for every seed of items of up to SPAN words: at, length and seed are added to the columns, which hold words."""
+    n = F.size("words")
+    half = F.floor(n / 2).cast("int")
+    run = lambda at, length: F.struct(at.alias("at"), length.alias("length"))
+    one_may_differ = (n - 1) * WINDOW >= n * AGREEING
+    runs = F.when(one_may_differ, F.array(run(F.lit(0), half), run(half, n - half))).otherwise(F.array(run(F.lit(0), n)))
+    placed = items.where(n.between(1, SPAN)).withColumn("run", F.explode(runs)).select("*", "run.*").drop("run")
+    return placed.withColumn("seed", run_seed(F.col("at"), F.col("length")))
 
 
 def most_agreeing(item: Column, words: Column, start: Column) -> Column:
@@ -60,13 +81,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select("item_id", F.monotonically_increasing_id().alias("item_row"), word_hashes(F.col("text")).alias("words"))
     items = stored(items, "items")
-    seeds = stored(with_seeds(items).select("seed", "item_id", "item_row", F.col("at").alias("item_at")), "seeds")
+    short = with_short_seeds(items)
+    lengths = sorted(row.length for row in short.select("length").distinct().collect())  # at most SPAN numbers
+    seeds = with_seeds(items.where(F.size("words") > SPAN), []).drop("words").unionByName(short.drop("words", "length"))
+    seeds = stored(seeds.select("seed", "item_id", "item_row", F.col("at").alias("item_at")), "seeds")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     docs = from_files(docs, "documents")
     texts = docs.select("doc_id", locator().alias("locator"), word_hashes(F.col("text")).alias("words"))
     start = (F.col("at") - F.col("item_at")).alias("start")
-    hits = with_seeds(texts).join(seeds, "seed").select(F.col("locator").alias("hit"), "item_id", "item_row", start)  # without the words, which are long
+    hits = with_seeds(texts, lengths).join(seeds, "seed").select(F.col("locator").alias("hit"), "item_id", "item_row", start)  # without the words, which are long
     hits = stored(hits.distinct(), "hits")
     items = items.select("item_row", F.col("words").alias("item"))
     agreeing = most_agreeing(F.col("item"), F.col("words"), F.col("start"))

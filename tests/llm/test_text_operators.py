@@ -109,6 +109,19 @@ def test_benchmark_passages_with_substituted_words(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs_of(spark, rows), benchmark).collect()} == {3, 4, 5}
 
 
+def test_short_benchmark_items(spark):
+    items = {n: prose(40 + n, n) for n in (2, 7, 8, 10, 11, 12)}
+    rows, expected = [], set()
+    for n, item in items.items():
+        for changed in range(-1, n):  # -1: none
+            words = ["other" if k == changed else word for k, word in enumerate(item)]
+            rows.append((100 * n + changed + 1, " ".join(["before", *words, "after"] if changed % 2 else words)))
+            if changed < 0 or n >= 8:
+                expected.add((rows[-1][0], n))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_passages(docs_of(spark, rows), benchmark).collect()} == expected
+
+
 def test_masks_find_every_window_with_two_substitutions():
     for a in range(15):
         for b in range(15):
