@@ -173,6 +173,8 @@ def test_main_text(page, text):
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
 
+    ("<div>\n <h1>Title</h1>\n <div>\n <div>\n <div>\n <p>" + "long text " * 20 + "</p>\n </div>\n </div>\n </div>\n <div>\n <div>\n <p>end</p></div></div></div>", "Title\n" + ("long text " * 20).strip() + "\nend"),
+    ("<ul><li><a href=x>Home</a></ul><article><p>One</p><p><a href=y>The source</a></p></article>", "One\nThe source"),
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["It's  a test\n\n aaaaaaa", "née 漢字 🙂  <|endoftext|> x", "", None, "՘  12a", "same", "same", "ab" * 5000]
     encoded = bpe.encode(docs_of(spark, list(enumerate(texts))), path)
