@@ -4,8 +4,9 @@ Validated formats give the base spans: email and IP addresses, card numbers that
 pass the Luhn test, and international phone numbers. High-recall generators
 propose further, overlapping spans (spelled-out addresses, any run that looks
 like a number). Gradient-boosted trees score each candidate from its format and
-its context. They learn from the base spans: a candidate counts as personal data
-if it overlaps one. For each generator, the threshold is the lowest score at
+its context. They learn from the base formats: a candidate counts as personal data
+if it overlaps a base span, or is an email address once "(at)" and "(dot)" are
+replaced by their signs. For each generator, the threshold is the lowest score at
 which held-out candidates reach the wanted precision. Candidates above it that
 overlap no base span are added to the result; base spans always stay.
 
@@ -38,6 +39,7 @@ WIDE = {
     "address": r"[A-Za-z0-9._%+-]{1,64}(?:@| ?[(\[]at[)\]] ?)[A-Za-z0-9-]{1,63}(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z]{2,24}",
     "number": r"[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,24}",
 }
+SPELLED = {"@": r" ?[(\[]at[)\]] ?", ".": r" ?[(\[]dot[)\]] ?"}
 CONTEXT = 24
 FEATURES = ("chars", "digits", "groups", "dots", "dashes", "brackets", "plus", "at", "luhn", "letters_before", "letters_after", "digits_near", "named")
 
@@ -46,6 +48,13 @@ def digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def with_signs(text: Column) -> Column:
+    """The text of an address with its spelled-out signs replaced."""
+    for sign, pattern in SPELLED.items():
+        text = F.regexp_replace(text, pattern, sign)
+    return text
+
+
 def is_valid(span: Column) -> Column:
     """Whether a match of a base pattern passes its kind's further test."""
     number = digits(span["hit"])
@@ -70,7 +79,7 @@ def with_context(text: Column, found: Column) -> Column:
 
 def features(candidates: DataFrame) -> DataFrame:
     """Candidates with their format and context as numbers."""
-    hit, before, after = F.col("span.hit"), F.col("span.before"), F.col("span.after")
+    hit, before, after = with_signs(F.col("span.hit")), F.col("span.before"), F.col("span.after")
     kept = lambda text, chars: F.length(F.regexp_replace(text, f"[^{chars}]", "")).cast("double")
     values = {
         "chars": F.length(hit).cast("double"),
@@ -94,7 +103,7 @@ def features(candidates: DataFrame) -> DataFrame:
 def select_spans(candidates: DataFrame, train_rows: int, precision: float) -> DataFrame | None:
     """locator and more (array of added spans), or None if there is nothing to learn from.
 
-    candidates has locator, span and private (0.0 or 1.0).
+    candidates has locator, span, known (whether it overlaps a base span) and private (0.0 or 1.0).
     """
     judged = features(candidates)
     order = F.xxhash64("locator", "span.start", "span.kind")
@@ -104,7 +113,7 @@ def select_spans(candidates: DataFrame, train_rows: int, precision: float) -> Da
         return None
     model = GBTClassifier(labelCol="private", maxIter=8, maxDepth=4, seed=7).fit(learned)
     scored = model.transform(judged).withColumn("score", vector_to_array("probability")[1])
-    scored = stored(scored.select("locator", "span", "private", F.round("score", 2).alias("score"), (F.pmod(order, F.lit(4)) == 0).alias("held_out")), "scores")
+    scored = stored(scored.select("locator", "span", "known", "private", F.round("score", 2).alias("score"), (F.pmod(order, F.lit(4)) == 0).alias("held_out")), "scores")
 
     steps = scored.where("held_out").groupBy("span.kind", "score").agg(F.count("*").alias("n"), F.sum("private").alias("right"))
     thresholds: dict[str, float] = {}
@@ -115,7 +124,7 @@ def select_spans(candidates: DataFrame, train_rows: int, precision: float) -> Da
         if right >= precision * n:
             thresholds[row.kind] = row.score
     passed = [(F.col("span.kind") == kind) & (F.col("score") >= least) for kind, least in thresholds.items()]
-    added = scored.where("private = 0").where(F.greatest(F.lit(False), F.lit(False), *passed))
+    added = scored.where("not known").where(F.greatest(F.lit(False), F.lit(False), *passed))
     return added.groupBy("locator").agg(F.collect_list(F.struct("span.start", "span.end", "span.kind", "span.hit")).alias("more"))
 
 
@@ -129,7 +138,9 @@ def find_personal_data(docs: DataFrame, train_rows: int = 20_000, precision: flo
     wide = F.concat(*(spans.find(text, kind, pattern) for kind, pattern in WIDE.items()))
     found = stored(docs.select("doc_id", locator().alias("locator"), base_spans(text).alias("base"), with_context(text, wide).alias("wide")), "spans")
     candidates = found.select("locator", "base", F.explode("wide").alias("span"))
-    candidates = candidates.select("locator", "span", spans.overlaps_any(F.col("span"), F.col("base")).cast("double").alias("private"))
+    candidates = candidates.select("locator", "span", spans.overlaps_any(F.col("span"), F.col("base")).alias("known"))
+    is_address = (F.col("span.kind") == "address") & with_signs(F.col("span.hit")).rlike(f"^{BASE['email']}$")
+    candidates = candidates.withColumn("private", (F.col("known") | is_address).cast("double"))
     more = select_spans(candidates, train_rows, precision)
     nothing = F.array().cast(f"array<{spans.SPAN}>")
     if more is None:

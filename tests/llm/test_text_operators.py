@@ -138,6 +138,14 @@ def test_personal_data_spans(spark):
     assert found[2].spans == found[3].spans == ""
 
 
+def test_spelled_out_addresses(spark):
+    # Addresses and numbers made up for the test.
+    rows = [(i, f"write to {a}{i}@{b}.org, order {i + 1000000} of {i + 2000000}") for i, (a, b) in enumerate(zip(prose(1, 200), prose(2, 200)))]
+    rows += [(i, f"write to {a} (at) {b} (dot) org, order {i + 3000000}") for i, (a, b) in enumerate(zip(prose(3, 5), prose(4, 5)), 500)]
+    found = {r.doc_id: r.spans for r in pii.personal_data_report(docs_of(spark, rows)).collect()}
+    assert {found[i] for i in range(500, 505)} == {"address:9:35"} and all(found[i].startswith("email:") and "," not in found[i] for i in range(200))
+
+
 def test_secret_spans_and_trigram_queries(spark):
     text = "ü Password: \"hunter22\" token=abc AKIA" + "Q7" * 8 + " " + "0af1" * 6  # made up for the test
     found = {r.doc_id: r for r in secret_scan.secret_report(docs_of(spark, [(1, text), (2, None), (3, "no secret here")])).collect()}
