@@ -97,8 +97,7 @@ def mine_lexicon(sample: DataFrame, size: int, least: int = 5, log_odds: float =
             terms, where = np.unique(np.concatenate([t for t, _ in counted]), return_inverse=True)
             in_toxic = np.bincount(where, np.concatenate([y for _, y in counted]), len(terms)).astype(np.int64)
             in_all = np.bincount(where, minlength=len(terms))
-            some = in_toxic > 0  # a term that clean texts use as well is in some toxic text of nearly every batch
-            yield pa.RecordBatch.from_arrays([pa.array(terms[some].view(np.int64)), pa.array(in_toxic[some]), pa.array(in_all[some])], names=["term", "in_toxic", "in_all"])
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(in_toxic), pa.array(in_all)], names=["term", "in_toxic", "in_all"])
 
     totals = sample.agg(F.count("*").alias("n"), F.sum((F.col("toxic") > 0).cast("long")).alias("toxic")).first()
     toxic, clean = totals.toxic or 0, totals.n - (totals.toxic or 0)

@@ -173,6 +173,8 @@ def test_conversations_read_back(spark):
     ("<nav><a href=x>Home</a></nav><footer>c</footer>", ""),
     ("<nav>Menu</nav><div class='ad'>Buy</div><article><h1>A &amp; b</h1><p>One\n two<p>x</article><div class=comments><p>Nice</p></div>", "A & b\nOne two\nx"),
     ("<div id=menu><a href=a>Home</a></div><div>" + "long text " * 20 + "</div><p>end</p><footer>f</footer>", ("long text " * 20).strip() + "\nend"),
+    ("<div>\n <h1>Title</h1>\n <div>\n <div>\n <div>\n <p>" + "long text " * 20 + "</p>\n </div>\n </div>\n </div>\n <div>\n <div>\n <p>end</p></div></div></div>", "Title\n" + ("long text " * 20).strip() + "\nend"),
+    ("<ul><li><a href=x>Home</a></ul><article><p>One</p><p><a href=y>The source</a></p></article>", "One\nThe source"),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
@@ -181,8 +183,6 @@ def test_main_text(page, text):
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
 
-    ("<div>\n <h1>Title</h1>\n <div>\n <div>\n <div>\n <p>" + "long text " * 20 + "</p>\n </div>\n </div>\n </div>\n <div>\n <div>\n <p>end</p></div></div></div>", "Title\n" + ("long text " * 20).strip() + "\nend"),
-    ("<ul><li><a href=x>Home</a></ul><article><p>One</p><p><a href=y>The source</a></p></article>", "One\nThe source"),
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["It's  a test\n\n aaaaaaa", "née 漢字 🙂  <|endoftext|> x", "", None, "՘  12a", "same", "same", "ab" * 5000]
     encoded = bpe.encode(docs_of(spark, list(enumerate(texts))), path)
@@ -203,6 +203,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score for r in toxicity.toxicity_report(docs_of(spark, rows[:3]), labels.limit(0)).collect()} == {0.0}
 
 
+def test_terms_are_counted_in_all_texts(spark):
+    rows = [(f"common {'grumblefoo' if i < 40 else 'plain'} w{i}", int(i < 40)) for i in range(400)]
+    apart = spark.createDataFrame(rows, "text string, toxic int").repartitionByRange(4, "toxic")
+    terms = toxicity.mine_lexicon(apart, 100)
+    assert len(terms) == 4 and list(terms) == list(toxicity.mine_lexicon(apart.coalesce(1), 100))  # the word and its beginnings
+
+
 def test_empty_tables(spark):
     none = docs_of(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
