@@ -8,8 +8,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, decontamination, exact_dedup, html_text, line_dedup, ngram_join, pii, secret_scan, toxicity
+from ordermart.llm import bpe, collocations, decontamination, exact_dedup, hard_negatives, html_text, line_dedup, ngram_join, pii, secret_scan, toxicity, word_pieces
 from ordermart.llm.workers import map_arrow
 
 
@@ -83,3 +84,38 @@ def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of every document, with the tokenizer in the folder TOKENIZER_DIR."""
     return token_digests(table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def piece_digests(docs: DataFrame, model_path: str) -> DataFrame:
+    """As token_digests, with the word pieces of a SentencePiece model."""
+    shared = docs.sparkSession.sparkContext.broadcast(word_pieces.read_model(model_path))  # a model file of fixed size
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = word_pieces.pieces_of(shared.value)
+        decimals = bpe.Pieces({i: b",%d" % i for i in range(len(coder.silent))})
+        for batch in batches:
+            rows = [
+                (len(ids), hashlib.sha256(decimals.join(ids)[1:]).hexdigest(), hashlib.sha256(coder.decode(ids).encode()).hexdigest())
+                for ids in coder.encode_batch(text.as_py() for text in batch.column("text"))
+            ]
+            digests = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *digests], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return map_arrow(docs.select("doc_id", "text"), run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word-piece counts and digests of every document, with the model in the folder TOKENIZER_DIR."""
+    return piece_digests(table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def negatives_of_anchors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. Every seventh label is moved on by one, so that close rows of other labels exist."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, sf_dir, "embeddings").select("vec_id", label.alias("label"), hard_negatives.quantised("embedding", 256).alias("vector"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def phrases_of_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The two thousand strongest collocations of two to five words in each language."""
+    return collocations.mine(table(spark, sf_dir, "documents"))
