@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +41,10 @@ LOWERED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint
 #: The bitmap of frequent phrases has so many bits, in sections of Spark's bitmap functions.
 BITS, SECTION = 1 << 27, 32768
 #: Phrases that the automaton of a task holds before it is written.
-HELD = 1_000_000
-COUNTS = "lang string, phrase string, spot long, weight long"
+HELD = 500_000
+#: Rows that a task hands over at once.
+ROWS = 65_536
+COUNTS = "lang string, phrase string, weight long"
 
 
 @dataclass(frozen=True)
@@ -158,14 +161,32 @@ class Shard:
         self.merged, self.waiting = len(first), 0
 
     def rows(self) -> Iterator[pa.RecordBatch]:
+        """The phrases in sorted order, so that neighbours share their beginnings and compress well."""
         self.unite()
-        for hashes, weights, langs, phrases in self.parts:
-            yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(spot(hashes)), pa.array(weights)], names=["lang", "phrase", "spot", "weight"])
+        for _, weights, langs, phrases in self.parts:
+            table = pa.table({"lang": langs, "phrase": phrases, "weight": weights})
+            yield from table.take(pc.sort_indices(table["phrase"])).to_batches(ROWS)
         self.__init__()
 
 
+def salts_of(langs: pa.Array) -> np.ndarray:
+    """A number for each language that sets its words' hashes apart."""
+    return np.array([int.from_bytes(hashlib.sha256(lang.encode()).digest()[:8]) for lang in langs.to_pylist()], np.uint64)
+
+
+def laid_out_words(batch: pa.RecordBatch, text: str) -> Iterator[tuple[Words, pa.Array]]:
+    """The words of a batch's texts, in layouts of bounded size, and the names of the languages."""
+    langs = batch.column("lang").dictionary_encode()
+    numbers, salts, done = langs.indices.to_numpy(), salts_of(langs.dictionary), 0
+    for texts, layout in laid_out((x.as_py() for x in batch.column(text)), LOWERED):
+        words = Words(layout, numbers[done : done + len(texts)], salts)
+        done += len(texts)
+        if len(words.starts):
+            yield words, langs.dictionary
+
+
 def count_phrases(docs: DataFrame, shortest: int, longest: int, frequent: bytes | None) -> DataFrame:
-    """Exact counts of the phrases of shortest to longest words: lang, phrase, spot, weight.
+    """Exact counts of the phrases of shortest to longest words: lang, phrase, weight.
 
     frequent is the bitmap of the frequent phrases of one word less than shortest (None: all are). Phrases
     with a part of that length outside it are left out.
@@ -176,32 +197,31 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, frequent: bytes
         bitmap = None if shared.value is None else np.frombuffer(shared.value, np.uint8)
         shard = Shard()
         for batch in batches:
-            lang_column = batch.column("lang").dictionary_encode()
-            names, all_langs = lang_column.dictionary, lang_column.indices.to_numpy()
-            salts = np.array([int.from_bytes(hashlib.sha256(name.encode()).digest()[:8]) for name in names.to_pylist()], np.uint64)
-            done = 0
-            for texts, layout in laid_out((text.as_py() for text in batch.column("text")), LOWERED):
-                words = Words(layout, all_langs[done : done + len(texts)], salts)
-                done += len(texts)
-                if not len(words.starts):
-                    continue
+            for words, langs in laid_out_words(batch, "text"):
                 reach = words.reach(shortest - 1, longest, bitmap)
                 symbols = np.unique(words.hashes, return_inverse=True)[1]
                 for size, at, weights in automaton(symbols, reach, shortest, longest):
                     hashes = np.concatenate([phrase_hash(words.hashes, size), np.zeros(size - 1, np.uint64)])[at]
-                    shard.add(hashes, weights, names.take(pa.array(words.langs[at])), words.phrases(at, size))
-            if shard.merged + shard.waiting > HELD:
-                yield from shard.rows()
+                    shard.add(hashes, weights, langs.take(pa.array(words.langs[at])), words.phrases(at, size))
+                if shard.merged + shard.waiting > HELD:
+                    yield from shard.rows()
         yield from shard.rows()
 
     shards = stored(map_arrow(docs, run, COUNTS), f"phrase-counts-{shortest}")
     by_range = shards.repartitionByRange("lang", "phrase")  # each range unites the automata of all shards
-    return by_range.groupBy("lang", "phrase").agg(F.min("spot").alias("spot"), F.sum("weight").alias("weight"))
+    return by_range.groupBy("lang", "phrase").agg(F.sum("weight").alias("weight"))
 
 
-def bitmap_of(phrases: DataFrame) -> bytes:
-    """The spots of the phrases as one bitmap; what reaches the driver has a fixed size."""
-    sections = phrases.groupBy(F.bitmap_bucket_number("spot").alias("section")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits"))
+def bitmap_of(phrases: DataFrame, n_words: int) -> bytes:
+    """The spots of phrases of n_words as one bitmap; what reaches the driver has a fixed size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, _ in laid_out_words(batch, "phrase"):
+                yield pa.RecordBatch.from_arrays([pa.array(spot(phrase_hash(words.hashes, n_words)[::n_words]))], names=["spot"])
+
+    spots = map_arrow(phrases.select("lang", "phrase"), run, "spot long")
+    sections = spots.groupBy(F.bitmap_bucket_number("spot").alias("section")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits"))
     bitmap = bytearray(BITS // 8)
     for row in sections.toLocalIterator():
         begin = (row["section"] - 1) * SECTION // 8
@@ -232,7 +252,7 @@ def mine(docs: DataFrame, mining: Mining = Mining(), text: str = "text", lang: s
     total = words.groupBy("lang").agg(F.sum("weight").alias("n"))
     frequent = [words.where(F.col("weight") >= mining.least)]
     for shortest, longest in ((2, 2), (3, mining.longest))[: max(0, mining.longest - 1)]:
-        counted = count_phrases(docs, shortest, longest, bitmap_of(frequent[-1])).where(F.col("weight") >= mining.least)
+        counted = count_phrases(docs, shortest, longest, bitmap_of(frequent[-1], shortest - 1)).where(F.col("weight") >= mining.least)
         frequent.append(stored(counted, f"frequent-phrases-{shortest}"))
     known = frequent[0]
     for more in frequent[1:]:
