@@ -389,19 +389,15 @@ INCREMENTAL_CUT = "2024-07-01 06:00:00"
 
 
 def incremental_fct_orders(spark: SparkSession, root: str) -> DataFrame:
-    """The fact stored as of the cut time, then merged a month of loads at a time up to the last load."""
-    raw = parquet_catalog(spark, root)
+    """The fact stored as of the cut time, then merged with each later load."""
     path = f"{fresh_dir(spark, 'incremental_fct_orders')}/fct_orders"
-    groups = incremental.month_groups(incremental.load_times(raw, incremental.ORDER_TABLES, INCREMENTAL_CUT))
-    return incremental.maintain_fact(spark, raw, path, INCREMENTAL_CUT, groups)
+    return incremental.maintain_fact(spark, parquet_catalog(spark, root), path, INCREMENTAL_CUT).read()
 
 
 def staged_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Raw order loads upserted into a stored staged-orders table, merged a month of loads at a time."""
-    raw_orders = parquet_catalog(spark, root)("raw_orders")
-    groups = incremental.month_groups(incremental.load_times(lambda _: raw_orders, ["raw_orders"]))
+    """Each load of raw orders upserted into a stored staged-orders table."""
     path = f"{fresh_dir(spark, 'staged_orders_upsert')}/stg_orders"
-    return incremental.maintain_staged_orders(spark, raw_orders, path, groups)
+    return incremental.maintain_staged_orders(spark, parquet_catalog(spark, root)("raw_orders"), path).read()
 
 
 # ---------------------------------------------------------------- streams over the raw tables

@@ -1,65 +1,49 @@
-"""Incremental maintenance: the order fact and staged orders, updated load by load.
-
-The stored table is a versioned table (ordermart.sources.store): each merge
-writes the new content as a version and records, with the commit, the last
-load time it covers. A restart resumes after that load; re-applying a load
-recomputes the same rows, so nothing is ever applied twice.
-
-The fact merge touches only affected orders: those with a new order, item,
-payment or review row in the load, plus orders sharing a review id with a new
-review (the review may now win for a different order). Their fact rows are
-recomputed from all raw rows up to the load, restricted to those orders by
-semi-joins, and replace the stored rows by order_id; every other row is
-carried over unchanged.
+"""Incremental maintenance: the order fact and staged orders, merged load by load.
+
+Both are layered tables (ordermart.sources.layers): each load becomes a layer and a
+version of its own, keyed by order_id, and no stored row of another order is touched. A
+restart resumes after the last merged load, and merging a load again changes nothing.
+
+A load affects the orders with a new order, item, payment or review row, and the orders
+that share a review id with a new review (the review may now belong to another order). Their
+fact rows are computed from all raw rows up to that load. A backlog of loads is computed in
+one pass: every affected order gets a snapshot per load that affects it, and a snapshot sees
+only the rows loaded by then.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.dedup import latest_per_key
 from ordermart.plans import marts, staging
-from ordermart.sources import store
+from ordermart.sources.layers import LayeredTable
 from ordermart.sources.tables import LOADED_AT, RawReader
 
 ORDER_TABLES = ("raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews")
 
-_FMT = "%Y-%m-%d %H:%M:%S.%f"
+MONTH = "substring(cast({} as string), 1, 7)"
 
 
 def _ts(value: str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _upto(raw: RawReader, until: str | None) -> RawReader:
-    def read(name: str) -> DataFrame:
-        df = raw(name)
-        return df if until is None else df.where(F.col(LOADED_AT) <= _ts(until))
-
-    return read
-
-
-def _in_load(raw: RawReader, after: str | None, until: str) -> RawReader:
-    def read(name: str) -> DataFrame:
-        df = raw(name).where(F.col(LOADED_AT) <= _ts(until))
-        return df if after is None else df.where(F.col(LOADED_AT) > _ts(after))
-
-    return read
+def label_of(time: str) -> Column:
+    """A load time as the label of its merge; text order is time order."""
+    return F.col(time).cast("string")
 
 
-def load_times(raw: RawReader, tables: Sequence[str], after: str | None = None) -> list[str]:
-    """Distinct load times of the tables after a given time, ascending (one row per load reaches the driver)."""
-    parts = [raw(t).select(LOADED_AT) for t in tables]
-    times = parts[0]
-    for p in parts[1:]:
-        times = times.unionByName(p)
-    if after is not None:
-        times = times.where(F.col(LOADED_AT) > _ts(after))
-    return [r[0].strftime(_FMT) for r in times.distinct().orderBy(LOADED_AT).collect()]
+def load_labels(raw: RawReader, tables: Sequence[str], after: str | None = None) -> list[str]:
+    """Labels of the tables' distinct load times after the given one, ascending (one per load reaches the driver)."""
+    times = reduce(DataFrame.unionByName, [raw(t).select(LOADED_AT) for t in tables]).distinct()
+    labels = times.select(label_of(LOADED_AT).alias("label"))
+    return sorted(r["label"] for r in (labels if after is None else labels.where(F.col("label") > after)).collect())
 
 
 def fact_over(raw: RawReader) -> DataFrame:
@@ -71,72 +55,65 @@ def fact_over(raw: RawReader) -> DataFrame:
     )
 
 
-def affected_orders(upto: RawReader, new: RawReader) -> DataFrame:
-    """Order ids whose fact row may change when the new rows arrive."""
-    ids = None
-    for t in ORDER_TABLES:
-        part = new(t).select("order_id").where(F.col("order_id").isNotNull())
-        ids = part if ids is None else ids.unionByName(part)
-    new_reviews = new("raw_order_reviews").select("review_id").where(F.col("review_id").isNotNull()).distinct()
-    sharing = upto("raw_order_reviews").join(new_reviews, "review_id", "left_semi").select("order_id")
-    return ids.unionByName(sharing.where(F.col("order_id").isNotNull())).distinct()
-
-
-def recompute_for(upto: RawReader, orders: DataFrame) -> DataFrame:
-    """Fact rows of the given orders from all raw rows up to the load."""
-
-    def restricted(name: str) -> DataFrame:
-        df = upto(name)
-        if name == "raw_order_reviews":
-            # a review id keeps one row across all its orders, so stage every row of those ids
-            ids = df.join(orders, "order_id", "left_semi").select("review_id").distinct()
-            return df.join(ids, "review_id", "left_semi")
-        return df.join(orders, "order_id", "left_semi")
-
-    return fact_over(restricted).join(orders, "order_id", "left_semi")
-
-
-def merge_fact(stored: DataFrame, upto: RawReader, new: RawReader) -> DataFrame:
-    """The stored fact with the affected orders' rows replaced by their recomputed rows."""
-    orders = affected_orders(upto, new)
-    kept = stored.join(orders, "order_id", "left_anti")
-    return kept.unionByName(recompute_for(upto, orders).select(*stored.columns))
-
-
-def maintain_fact(
-    spark: SparkSession,
-    raw: RawReader,
-    path: str,
-    cut: str,
-    groups: Sequence[Sequence[str]] | None = None,
-) -> DataFrame:
-    """Keep the fact at path current: store it as of cut, then merge later loads in time order.
-
-    groups lists the load times merged together, in order (default: each load
-    time on its own). A merge recomputes affected orders from every raw row up
-    to its last load, so merging a group gives the same fact as merging its
-    loads one after another. Resumes after the last load recorded with the
-    stored version.
+#: Parts an order's id from the load of its snapshot; sorts before any character of an id.
+AS_OF = "\u0001"
+
+
+def affected_orders(raw: RawReader, labels: Sequence[str]) -> DataFrame:
+    """(order_id, load) for each order whose fact row may change with a load between the first and last label."""
+
+    def arrived(table: str, *columns: str) -> DataFrame:
+        return raw(table).where(F.col(LOADED_AT).between(_ts(labels[0]), _ts(labels[-1]))).select(*columns, label_of(LOADED_AT).alias("load"))
+
+    direct = reduce(DataFrame.unionByName, [arrived(t, "order_id") for t in ORDER_TABLES])
+    reviews = raw("raw_order_reviews").select("review_id", "order_id", label_of(LOADED_AT).alias("known"))
+    sharing = reviews.join(arrived("raw_order_reviews", "review_id").distinct(), "review_id").where("known <= load")
+    return direct.unionByName(sharing.select("order_id", "load")).where("order_id is not null").distinct()
+
+
+def snapshots(raw: RawReader, affected: DataFrame) -> RawReader:
+    """The raw rows that each (order_id, load) sees, with the load appended to their ids."""
+
+    def as_of(column: str) -> Column:
+        return F.concat(F.col(column), F.lit(AS_OF), F.col("load"))
+
+    def seen(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+        return rows.join(ids, key).where(label_of(LOADED_AT) <= F.col("load"))
+
+    def read(table: str) -> DataFrame:
+        rows = raw(table)
+        if table != "raw_order_reviews":
+            return seen(rows, affected, "order_id").withColumn("order_id", as_of("order_id")).drop("load")
+        # a review id keeps one row across all its orders, so every row of the orders' review ids is needed
+        ids = seen(rows.where("review_id is not null"), affected, "order_id").select("review_id", "load").distinct()
+        return seen(rows, ids, "review_id").withColumns({c: as_of(c) for c in ("order_id", "review_id")}).drop("load")
+
+    return read
+
+
+def fact_changes(raw: RawReader, affected: DataFrame) -> DataFrame:
+    """The fact row of each affected order as of each load, with the load."""
+    facts = fact_over(snapshots(raw, affected))
+    return facts.withColumns({"load": F.substring_index("order_id", AS_OF, -1), "order_id": F.substring_index("order_id", AS_OF, 1)})
+
+
+def fact_table(spark: SparkSession, raw: RawReader, path: str) -> LayeredTable:
+    return LayeredTable(spark, path, fact_over(raw).schema, ("order_id",), MONTH.format("order_month"))
+
+
+def maintain_fact(spark: SparkSession, raw: RawReader, path: str, cut: str, until: str | None = None) -> LayeredTable:
+    """Keep the fact at path current: build it as of cut, then merge each later load, in time order.
+
+    until stops after the load of that time. Resumes after the last merged load.
     """
-    commit = store.current_commit(spark, path)
-    if commit is None:
-        store.publish_table(fact_over(_upto(raw, cut)), path, note=cut)
-        done = cut
-    else:
-        done = commit[1]
-    if groups is None:
-        groups = [[t] for t in load_times(raw, ORDER_TABLES, done)]
-    folder = store.current_version(spark, path)
-    for group in groups:
-        pending = sorted(t for t in group if t > done)
-        if not pending:
-            continue
-        until = pending[-1]
-        merged = merge_fact(spark.read.parquet(folder), _upto(raw, until), _in_load(raw, done, until))
-        store.publish_table(merged, path, note=until)
-        folder = store.current_version(spark, path)
-        done = until
-    return spark.read.parquet(folder)
+    table = fact_table(spark, raw, path)
+    if table.last_label() is None:
+        first = lambda name: raw(name).where(F.col(LOADED_AT) <= _ts(cut))
+        table.build(fact_over(first), str(datetime.fromisoformat(cut)))
+    loads = load_labels(lambda t: raw(t) if until is None else raw(t).where(F.col(LOADED_AT) <= _ts(until)), ORDER_TABLES, table.last_label())
+    if loads:
+        table.merge(fact_changes(raw, affected_orders(raw, loads)), "load", loads)
+    return table
 
 
 # ---------------------------------------------------------------- staged orders upsert
@@ -154,35 +131,13 @@ def upsert_latest(stored: DataFrame | None, batch: DataFrame, model: staging.Mod
     return latest_per_key(merged, model.keys, [F.col("ingested_at").desc_nulls_last()], tiebreak)
 
 
-def maintain_staged_orders(
-    spark: SparkSession,
-    raw_orders: DataFrame,
-    path: str,
-    batches: Sequence[Sequence[str]] | None = None,
-) -> DataFrame:
-    """Apply raw order loads, in time order, to the staged orders table at path.
-
-    batches groups load times into merges (default: one merge per load time).
-    Progress is committed with each merge, and a restart skips applied loads.
-    """
-    commit = store.current_commit(spark, path)
-    done = commit[1] if commit else None
-    if batches is None:
-        batches = [[t] for t in load_times(lambda _: raw_orders, ["raw_orders"], done)]
-    for group in batches:
-        group = [t for t in group if done is None or t > done]
-        if not group:
-            continue
-        batch = raw_orders.where(F.col(LOADED_AT).isin([_ts(t) for t in group]))
-        stored = store.read_table(spark, path) if store.current_commit(spark, path) else None
-        store.publish_table(upsert_latest(stored, batch, staging.STG_ORDERS), path, note=max(group))
-        done = max(group)
-    return store.read_table(spark, path)
-
-
-def month_groups(times: Sequence[str]) -> list[list[str]]:
-    """Load times grouped by calendar month, in order."""
-    groups: dict[str, list[str]] = {}
-    for t in sorted(times):
-        groups.setdefault(datetime.strptime(t, _FMT).strftime("%Y-%m"), []).append(t)
-    return list(groups.values())
+def maintain_staged_orders(spark: SparkSession, raw_orders: DataFrame, path: str) -> LayeredTable:
+    """Upsert each load of raw orders, in time order, into the staged orders at path; merged loads are skipped."""
+    model = staging.STG_ORDERS
+    typed = staging.conform(staging.require(raw_orders, ["order_id"]), model).withColumn("load", label_of("ingested_at"))
+    table = LayeredTable(spark, path, typed.drop("load").schema, model.keys, MONTH.format("purchased_at"))
+    loads = load_labels(lambda _: raw_orders, ["raw_orders"], table.last_label())
+    if loads:
+        tiebreak = [c for c in model.columns if c not in (*model.keys, "ingested_at")]
+        table.merge(latest_per_key(typed, [*model.keys, "load"], [], tiebreak), "load", loads)
+    return table

@@ -46,3 +46,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+#: Folders that this process has made for its tables.
+_made: set[str] = set()
+
+
+def made_folder(path: str) -> str:
+    """Note that this run makes the folder at path, which must not exist yet."""
+    _made.add(path)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder made by this run, or a part of one; leaves any other alone and returns False."""
+    if path not in _made and path.rsplit("/", 1)[0] not in _made:
+        return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    return True

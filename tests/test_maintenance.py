@@ -10,55 +10,99 @@ from pyspark.sql import functions as F
 
 from ordermart.plans import incremental, pipeline, staging
 from ordermart.sources import store
-from ordermart.sources.tables import parquet_catalog, table_path
+from ordermart.sources.layers import LayeredTable, VersionRemoved
+from ordermart.sources.tables import RAW_TABLES, parquet_catalog, table_path
 from ordermart.streaming import jobs as streaming
 
 ROOT = "sf0.001"
-EARLY_CUT = "2024-07-01 06:00:00"
-SINGLE_LOADS = 6
+CUT = "2024-07-01 06:00:00"
 
 
-def late_cut(raw):
-    """A cut leaving the last few loads to merge one at a time."""
-    return incremental.load_times(raw, incremental.ORDER_TABLES, EARLY_CUT)[-SINGLE_LOADS - 1]
+def as_of(raw, label):
+    return lambda name: raw(name).where(F.col("_loaded_at") <= F.lit(label).cast("timestamp_ntz"))
 
 
-def test_fact_merged_load_by_load_equals_monthly_merges_and_full_fact(spark, tmp_path):
-    raw = parquet_catalog(spark, data_dir(ROOT))
-    cut = late_cut(raw)
-    per_load = incremental.maintain_fact(spark, raw, str(tmp_path / "a"), cut)
-    loads = incremental.load_times(raw, incremental.ORDER_TABLES, EARLY_CUT)
-    monthly = incremental.maintain_fact(spark, raw, str(tmp_path / "b"), EARLY_CUT, incremental.month_groups(loads))
-    full = incremental.fact_over(raw)
-    assert_same_rows(rows_of(per_load), rows_of(full))
-    assert_same_rows(rows_of(monthly), rows_of(full))
+def data_files(folder):
+    return {str(f): f.stat().st_mtime_ns for f in folder.rglob("part-*.parquet") if "_versions" not in str(f)}
 
 
-def test_fact_merge_resumes_after_a_restart(spark, tmp_path):
+def test_each_merged_load_leaves_the_fact_as_of_that_load(spark, tmp_path):
     raw = parquet_catalog(spark, data_dir(ROOT))
-    cut = late_cut(raw)
-    loads = incremental.load_times(raw, incremental.ORDER_TABLES, cut)
-    path = str(tmp_path / "fact")
-    groups = [[t] for t in loads]
-    incremental.maintain_fact(spark, raw, path, cut, groups[:2])
-    assert store.current_commit(spark, path)[1] == groups[1][-1]
-    resumed = incremental.maintain_fact(spark, raw, path, cut, groups)
-    assert_same_rows(rows_of(resumed), rows_of(incremental.fact_over(raw)))
+    table = incremental.maintain_fact(spark, raw, str(tmp_path / "fact"), CUT)
+    versions = table.versions()
+    assert [label for _, label in versions[1:]] == incremental.load_labels(raw, incremental.ORDER_TABLES, CUT)
+    assert_same_rows(rows_of(table.read()), rows_of(incremental.fact_over(raw)))
+    for version, label in versions[:: len(versions) // 4]:
+        assert_same_rows(rows_of(table.read(version)), rows_of(incremental.fact_over(as_of(raw, label))))
 
 
-def test_upsert_batches_in_any_grouping_and_again(spark, tmp_path):
+def test_fact_merge_resumes_after_a_restart_and_keeps_all_files(spark, tmp_path):
+    raw = parquet_catalog(spark, data_dir(ROOT))
+    loads = incremental.load_labels(raw, incremental.ORDER_TABLES, CUT)
+    first = incremental.maintain_fact(spark, raw, str(tmp_path), CUT, until=loads[3])
+    assert first.last_label() == loads[3]
+    files = data_files(tmp_path)
+    resumed = incremental.maintain_fact(spark, raw, str(tmp_path), CUT)
+    assert files.items() <= data_files(tmp_path).items()
+    assert_same_rows(rows_of(resumed.read()), rows_of(incremental.fact_over(raw)))
+    assert len(resumed.versions()) == 1 + len(loads)
+    again = incremental.maintain_fact(spark, raw, str(tmp_path), CUT)
+    assert len(again.versions()) == 1 + len(loads)
+
+
+def test_a_review_that_moves_to_another_order_changes_both(spark, tmp_path):
+    """Made-up rows: a later load attaches review r to order b, so order a loses it."""
+    times = ["2024-01-01 06:00:00", "2024-01-02 06:00:00"]
+    order = lambda o: (o, "c", "delivered", times[0], None, None, None, None, times[0], "f")
+    review = lambda o, t: ("r", o, "5", None, "good", times[0], None, t, "f")
+    rows = {"raw_orders": [order("a"), order("b")], "raw_order_reviews": [review("a", times[0]), review("b", times[1])], "raw_order_items": [], "raw_order_payments": []}
+
+    def raw(name):
+        schema = RAW_TABLES[name].schema
+        text = spark.createDataFrame(rows[name], ", ".join(f"{c} string" for c in schema.names))
+        return text.withColumn("_loaded_at", F.col("_loaded_at").cast("timestamp_ntz"))
+
+    table = incremental.maintain_fact(spark, raw, str(tmp_path), times[0])
+    scores = lambda version: {r.order_id: r.review_score for r in table.read(version).collect()}
+    assert scores(0) == {"a": 5, "b": None} and scores(1) == {"a": None, "b": 5}
+
+
+def test_upserts_one_load_at_a_time_and_again(spark, tmp_path):
     raw_orders = parquet_catalog(spark, data_dir(ROOT))("raw_orders")
-    times = incremental.load_times(lambda _: raw_orders, ["raw_orders"])
     expected = rows_of(staging.stg_orders(raw_orders))
-    singles = [[t] for t in times[-SINGLE_LOADS:]]
-    mixed = incremental.month_groups(times[:-SINGLE_LOADS]) + singles
-    one_by_one = incremental.maintain_staged_orders(spark, raw_orders, str(tmp_path / "a"), mixed)
-    assert_same_rows(rows_of(one_by_one), expected)
-    monthly = incremental.maintain_staged_orders(spark, raw_orders, str(tmp_path / "b"), incremental.month_groups(times))
-    assert_same_rows(rows_of(monthly), expected)
-    batch = raw_orders.where(F.col("_loaded_at") == F.lit(times[len(times) // 2]).cast("timestamp_ntz"))
-    again = incremental.upsert_latest(monthly, batch, staging.STG_ORDERS)
-    assert_same_rows(rows_of(again), expected)
+    half = raw_orders.where(F.col("_loaded_at") <= F.lit(CUT).cast("timestamp_ntz"))
+    incremental.maintain_staged_orders(spark, half, str(tmp_path))
+    table = incremental.maintain_staged_orders(spark, raw_orders, str(tmp_path))
+    assert_same_rows(rows_of(table.read()), expected)
+    count = len(table.versions())
+    assert count == raw_orders.select("_loaded_at").distinct().count()
+    assert len(incremental.maintain_staged_orders(spark, raw_orders, str(tmp_path)).versions()) == count
+    batch = raw_orders.where(F.col("_loaded_at") == F.lit(table.versions()[count // 2][1]).cast("timestamp_ntz"))
+    assert_same_rows(rows_of(incremental.upsert_latest(table.read(), batch, staging.STG_ORDERS)), expected)
+
+
+def test_compaction_rewrites_only_touched_partitions_and_old_versions_go(spark, tmp_path):
+    schema = "id long, month string, value string"
+    frame = lambda rows, columns=schema: spark.createDataFrame(rows, columns)
+    table = LayeredTable(spark, str(tmp_path), frame([]).schema, ("id",), "month")
+    table.build(frame([(i, f"2024-0{1 + i % 4}", "old") for i in range(12)]), "0")
+    untouched = data_files(tmp_path)
+    changes = [(1, "2024-02", "new", "1"), (1, "2024-02", "newer", "2"), (2, "2024-09", "moved", "2"), (50, None, "added", "3")]
+    table.merge(frame(changes, schema + ", load string"), "load", ["1", "2", "3"])
+    table.merge(frame([(1, "2024-02", "late", "1")], schema + ", load string"), "load", ["1"])  # already merged
+    assert {r.id: r.value for r in table.read(1).collect()}[1] == "new"
+    before = sorted(map(tuple, table.read().fillna("-").collect()))
+    assert {i: v for i, _, v in before} == {i: "old" for i in range(12)} | {1: "newer", 2: "moved", 50: "added"}
+    assert table.compact() == ["2024-02", "2024-03", "2024-09", "none"] and table.compact() == []
+    assert sorted(map(tuple, table.read().fillna("-").collect())) == before
+    assert untouched.items() <= data_files(tmp_path).items()
+    with pytest.raises(ValueError, match="compact"):
+        table.remove_versions(2)
+    assert table.remove_versions(4) == []  # this run wrote them, so they are deleted
+    assert sorted(map(tuple, table.read().fillna("-").collect())) == before and table.versions() == [(4, "3")]
+    assert not any("_layer=" in f or "_part=2024-02" in f and f in untouched for f in data_files(tmp_path))
+    with pytest.raises(VersionRemoved):
+        table.read(1)
 
 
 def test_stream_rerun_applies_nothing_twice(spark, tmp_path):
@@ -110,6 +154,7 @@ def test_staging_publishes_nothing_when_a_model_fails_to_type(spark, tmp_path):
 
 
 def test_a_load_time_with_a_fraction_of_a_second_is_merged(spark, tmp_path):
-    raw = parquet_catalog(spark, data_dir("sf0.001"))("raw_orders")
-    raw = raw.where("order_id is not null").limit(1).withColumn("_loaded_at", F.lit("2024-01-01 06:00:00.25").cast("timestamp_ntz"))
-    assert incremental.maintain_staged_orders(spark, raw, str(tmp_path / "orders")).count() == 1
+    raw = parquet_catalog(spark, data_dir("sf0.001"))("raw_orders").where("order_id is not null").limit(1)
+    loads = [raw.withColumn("_loaded_at", F.lit(f"2024-01-01 06:00:00{x}").cast("timestamp_ntz")).withColumn("order_status", F.lit(x)) for x in ("", ".25", ".3")]
+    table = incremental.maintain_staged_orders(spark, loads[1].union(loads[0]).union(loads[2]), str(tmp_path / "orders"))
+    assert [table.read(v).collect()[0].order_status for v in range(3)] == ["", ".25", ".3"]
