@@ -8,13 +8,13 @@ working folder under the cluster's shared folder (see ordermart.runtime).
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import quality, source_tests, versions
-from ordermart.plans import approx, incremental, marts, metrics, models, monitoring, pipeline, reports, staging
+from ordermart.plans import addresses, approx, categories, incremental, marts, metrics, models, monitoring, pipeline, reports, restatements, staging
 from ordermart.runtime import fresh_dir
 from ordermart.sources.tables import RawReader, parquet_catalog, table_path
 from ordermart.streaming import jobs as streaming_jobs
@@ -443,6 +443,32 @@ def review_score_from_text(spark: SparkSession, root: str) -> DataFrame:
     return models.review_score_from_text(_w(spark, root).stg["stg_order_reviews"])
 
 
+# ---------------------------------------------------------------- categories, addresses and restatements
+
+
+def category_cross_sell(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return categories.cross_sell(w.stg["stg_orders"], w.items, w.stg["stg_customers"], w.stg["stg_products"])
+
+
+FORECAST_START = date(2024, 7, 1)
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return categories.demand_forecast(w.stg["stg_orders"], w.items, w.stg["stg_products"], FORECAST_START)
+
+
+def standardised_addresses(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return addresses.standardised_addresses(w.stg["stg_customers"], w.stg["stg_sellers"], w.raw("raw_geolocation"))
+
+
+def gmv_restatements(spark: SparkSession, root: str) -> DataFrame:
+    raw = parquet_catalog(spark, root)
+    return restatements.gmv_restatements(raw("raw_orders"), raw("raw_order_items"))
+
+
 # ---------------------------------------------------------------- scorecards
 
 

@@ -866,3 +866,44 @@ BY_QUERY.update(
         "category_review_scores": CATEGORY_REVIEW_SCORES_SQL,
     }
 )
+
+CATEGORY_CROSS_SELL_SQL = _q(
+    """, bought AS (
+  SELECT DISTINCT c.customer_unique_id AS person, p.product_category_name AS category
+  FROM stg_order_items i JOIN stg_orders o USING (order_id) JOIN stg_customers c ON o.customer_id = c.customer_id
+  JOIN stg_products p ON i.product_id = p.product_id
+  WHERE c.customer_unique_id IS NOT NULL AND p.product_category_name IS NOT NULL),
+n AS (SELECT category, count(*) AS persons FROM bought GROUP BY 1)
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS persons_both,
+       any_value(na.persons) AS persons_a, any_value(nb.persons) AS persons_b,
+       count(*) * (SELECT count(DISTINCT person) FROM bought)::DOUBLE / (any_value(na.persons) * any_value(nb.persons)) AS lift
+FROM bought a JOIN bought b ON a.person = b.person AND a.category < b.category
+JOIN n na ON na.category = a.category JOIN n nb ON nb.category = b.category
+GROUP BY 1, 2"""
+)
+
+# Each snapshot deduplicates all rows loaded by then anew.
+GMV_RESTATEMENTS_SQL = f"""WITH loads AS (SELECT _loaded_at AS t FROM raw_orders UNION SELECT _loaded_at FROM raw_order_items),
+bounds AS (SELECT date_trunc('month', min(t)) AS lo, date_trunc('month', max(t)) + INTERVAL 1 MONTH AS hi, max(t) AS last FROM loads),
+k AS (
+  SELECT known_at FROM (SELECT unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 1 MONTH)) + INTERVAL 6 HOUR AS known_at, last FROM bounds)
+  WHERE known_at < last + INTERVAL 1 MONTH QUALIFY coalesce(lag(known_at) OVER (ORDER BY known_at) < last, true)),
+o AS (
+  SELECT * FROM (
+    SELECT known_at, order_id, {_ts('order_purchase_timestamp')} AS purchased_at,
+           row_number() OVER (PARTITION BY known_at, order_id ORDER BY _loaded_at DESC, customer_id NULLS LAST, order_status NULLS LAST,
+             {_ts('order_purchase_timestamp')} NULLS LAST) AS rn
+    FROM raw_orders JOIN k ON _loaded_at <= known_at WHERE order_id IS NOT NULL) WHERE rn = 1),
+i AS (
+  SELECT known_at, order_id, sum(price) AS gmv FROM (
+    SELECT known_at, order_id, CAST(price AS DECIMAL(18,2)) AS price,
+           row_number() OVER (PARTITION BY known_at, order_id, {_int('order_item_id')} ORDER BY _loaded_at DESC, product_id NULLS LAST,
+             seller_id NULLS LAST, {_ts('shipping_limit_date')} NULLS LAST, CAST(price AS DOUBLE) NULLS LAST) AS rn
+    FROM raw_order_items JOIN k ON _loaded_at <= known_at WHERE order_id IS NOT NULL AND product_id IS NOT NULL) WHERE rn = 1 GROUP BY 1, 2),
+m AS (
+  SELECT CAST(date_trunc('month', purchased_at) AS TIMESTAMP) AS order_month, o.known_at, count(*) AS orders, sum(coalesce(gmv, 0)) AS gmv
+  FROM o LEFT JOIN i USING (known_at, order_id) GROUP BY 1, 2),
+f AS (SELECT * FROM m WHERE order_month < date_trunc('month', known_at))
+SELECT f.order_month, f.known_at, f.orders, CAST(f.gmv AS DOUBLE) AS gmv, CAST(f.gmv - p.gmv AS DOUBLE) AS gmv_change
+FROM f LEFT JOIN f p ON p.order_month = f.order_month AND p.known_at + INTERVAL 1 MONTH = f.known_at"""
+BY_QUERY.update({"category_cross_sell": CATEGORY_CROSS_SELL_SQL, "gmv_restatements": GMV_RESTATEMENTS_SQL})
