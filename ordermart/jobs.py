@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import quality, source_tests, versions
-from ordermart.plans import addresses, approx, categories, incremental, marts, metrics, models, monitoring, pipeline, reports, restatements, staging
+from ordermart.plans import addresses, approx, categories, incremental, marts, metrics, models, monitoring, pipeline, quarantine, reports, restatements, staging
 from ordermart.runtime import fresh_dir
 from ordermart.sources.tables import RawReader, parquet_catalog, table_path
 from ordermart.streaming import jobs as streaming_jobs
@@ -373,6 +373,11 @@ def check_gate(spark: SparkSession, root: str) -> DataFrame:
     return quality.failed_suites(stored)
 
 
+def daily_run_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """A daily run that sets unusable rows aside; returns each table's rows by what became of them."""
+    return quarantine.daily_run(spark, parquet_catalog(spark, root), fresh_dir(spark, "quarantine"), _run_name())
+
+
 def build_staging(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.build_staging(spark, parquet_catalog(spark, root))
 

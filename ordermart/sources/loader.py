@@ -15,6 +15,10 @@ and the table ends as if each file had been loaded exactly once. Emptying a
 table appends a reset event; batches recorded before it stop counting. No data
 file is deleted.
 
+Rows can also be appended without a file, and taken out again: a rewrite stores the
+affected batches anew and marks the old ones as replaced. The files stay recorded as
+loaded, so a later load does not bring the rows back.
+
 The row path has no shuffle: parse, filter, stamp and write run in the scan's
 tasks, split across files (and within files unless the table holds quoted
 multi-line text). Tables load concurrently; each has its own ledger folder, so
@@ -26,7 +30,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -34,12 +38,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.runtime import path_exists
+from ordermart.runtime import made_folder, path_exists, remove_own_folder
 from ordermart.sources.csv import VALID, read_csv, stamp
 from ordermart.sources.tables import RAW_TABLES, TableSpec
 
 LEDGER = "_load_ledger"
 LOADED, SKIPPED, EMPTY, ERROR = "loaded", "skipped", "empty", "error"
+APPENDED, REWRITTEN, REPLACED = "append", "rewrite", "replaced"
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -88,12 +93,22 @@ def _append_ledger(spark: SparkSession, warehouse: str, table: str, rows: list[t
     spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(_ledger_path(warehouse, table))
 
 
+def active_events(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """Events of a table recorded after its latest reset."""
+    events = ledger(spark, warehouse, table).where(F.col("event") != "reset")
+    last_reset = ledger(spark, warehouse, table).where(F.col("event") == "reset").agg(F.max("recorded_ns")).collect()[0][0]
+    return events if last_reset is None else events.where(F.col("recorded_ns") > F.lit(last_reset))
+
+
 def active_loads(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Load events of a table recorded after its latest reset."""
-    events = ledger(spark, warehouse, table)
-    last_reset = events.where(F.col("event") == "reset").agg(F.max("recorded_ns")).collect()[0][0]
-    loads = events.where(F.col("event") == "load")
-    return loads if last_reset is None else loads.where(F.col("recorded_ns") > F.lit(last_reset))
+    return active_events(spark, warehouse, table).where(F.col("event") == "load")
+
+
+def active_batches(spark: SparkSession, warehouse: str, table: str) -> list[str]:
+    """The batches that make up a table now: loaded, appended or rewritten, and not replaced since."""
+    events = active_events(spark, warehouse, table).where(F.col("batch").isNotNull()).select("event", "batch").distinct().collect()
+    return sorted({r["batch"] for r in events} - {r["batch"] for r in events if r["event"] == REPLACED})
 
 
 def create_missing_tables(spark: SparkSession, warehouse: str, tables: Sequence[str] | None = None) -> list[str]:
@@ -110,7 +125,7 @@ def create_missing_tables(spark: SparkSession, warehouse: str, tables: Sequence[
 def raw_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """A raw table as recorded by the ledger: the union of its active batches."""
     spec = RAW_TABLES[table]
-    batches = sorted({r["batch"] for r in active_loads(spark, warehouse, table).select("batch").collect() if r["batch"]})
+    batches = active_batches(spark, warehouse, table)
     if not batches:
         return spark.createDataFrame([], spec.schema)
     return spark.read.schema(spec.schema).parquet(*[f"{warehouse.rstrip('/')}/{table}/{b}" for b in batches])
@@ -174,7 +189,7 @@ def load_table(
         F.count_if(~F.col(VALID)).alias("rejected"),
     )
     accepted = stamp(observed.where(F.col(VALID)), loaded_at).drop(VALID)
-    accepted.write.mode("errorifexists").parquet(f"{warehouse.rstrip('/')}/{spec.name}/{batch}")
+    accepted.write.mode("errorifexists").parquet(made_folder(f"{warehouse.rstrip('/')}/{spec.name}/{batch}"))
     rows, rejected = int(counts.get["accepted"]), int(counts.get["rejected"])
 
     now = time.time_ns()
@@ -187,6 +202,41 @@ def load_table(
     return LoadResult(spec.name, rows, rejected, LOADED if rows + rejected > 0 else EMPTY)
 
 
+def append_rows(spark: SparkSession, warehouse: str, table: str, rows: DataFrame) -> None:
+    """Add stamped rows to a raw table as a batch of their own."""
+    batch = f"append-{uuid.uuid4().hex}"
+    rows.select(*RAW_TABLES[table].schema.names).write.parquet(made_folder(f"{warehouse.rstrip('/')}/{table}/{batch}"))
+    _append_ledger(spark, warehouse, table, [(table, APPENDED, None, None, None, batch, None, None, None, time.time_ns())])
+
+
+def remove_rows(spark: SparkSession, warehouse: str, table: str, keep: Callable[[DataFrame], DataFrame]) -> tuple[int, int, list[str]]:
+    """Store a table without the rows that keep drops; batches without such rows stay as they are.
+
+    keep is a filter over the table's rows. Returns the rows before and after, and the folders
+    of replaced batches that other runs wrote: nothing reads them any more, and the caller
+    should delete them. Those of this run are deleted.
+    """
+    batch = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    rows = raw_table(spark, warehouse, table)
+    batches = active_batches(spark, warehouse, table)
+    if not batches:
+        return 0, 0, []
+    tagged = rows.withColumn("_batch", batch)
+    count = lambda df: {r["_batch"]: r["count"] for r in df.groupBy("_batch").count().collect()}  # one row per batch
+    before, after = count(tagged), count(keep(tagged))
+    hit = sorted(b for b, n in before.items() if after.get(b, 0) < n)
+    if hit:
+        folder = f"{warehouse.rstrip('/')}/{table}"
+        fresh = f"rewrite-{uuid.uuid4().hex}"
+        kept = keep(spark.read.schema(rows.schema).parquet(*[f"{folder}/{b}" for b in hit]))
+        kept.write.parquet(made_folder(f"{folder}/{fresh}"))
+        now = time.time_ns()
+        events = [(REPLACED, b) for b in hit] + [(REWRITTEN, fresh)]
+        _append_ledger(spark, warehouse, table, [(table, event, None, None, None, b, None, None, None, now) for event, b in events])
+        left = [f"{folder}/{b}" for b in hit if not remove_own_folder(spark, f"{folder}/{b}")]
+    return sum(before.values()), sum(after.values()), left if hit else []
+
+
 def _resolve(tables: Sequence[str] | None) -> list[str]:
     names = list(tables) if tables else list(RAW_TABLES)
     unknown = [t for t in names if t not in RAW_TABLES]

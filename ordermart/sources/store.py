@@ -3,8 +3,8 @@
 A mart is rebuilt in full into a new version folder; only after the write has
 succeeded is the version recorded in the table's commit log. Readers take the
 latest committed version, so a failed rebuild leaves the previous content
-readable, and a mart is never the union of two builds. Nothing is deleted:
-superseded versions stay until an operator removes them.
+readable, and a mart is never the union of two builds. Superseded versions stay
+readable until they are removed.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.runtime import path_exists
+from ordermart.runtime import made_folder, path_exists, remove_own_folder
 
 COMMITS = "_commits"
 
@@ -26,8 +26,13 @@ def publish_view(df: DataFrame, name: str) -> None:
 
 
 def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    """Commits of the readable versions: those after the latest removal, which has no version of its own."""
     log = f"{path}/{COMMITS}"
-    return spark.read.schema(COMMIT_SCHEMA).parquet(log) if path_exists(spark, log) else None
+    if not path_exists(spark, log):
+        return None
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(log)
+    removed = commits.where("version is null").agg(F.max("committed_ns")).scalar()
+    return commits.where(F.col("version").isNotNull() & (F.col("committed_ns") > F.coalesce(removed, F.lit(-1))))
 
 
 COMMIT_SCHEMA = "version string, committed_ns bigint, rows bigint, note string"
@@ -62,7 +67,7 @@ def publish_table(df: DataFrame, path: str, note: str | None = None) -> int:
     spark = df.sparkSession
     version = f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     observed = Observation(f"publish-{uuid.uuid4().hex}")
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{path}/{version}")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(made_folder(f"{path}/{version}"))
     rows = int(observed.get["rows"])
     spark.createDataFrame([(version, time.time_ns(), rows, note)], COMMIT_SCHEMA).write.mode("append").parquet(
         f"{path}/{COMMITS}"
@@ -76,3 +81,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if folder is None:
         raise FileNotFoundError(f"no committed version of {path}")
     return spark.read.parquet(folder)
+
+
+def remove_old_versions(spark: SparkSession, path: str) -> list[str]:
+    """Leave only the latest version of the table at path readable.
+
+    Deletes the folders of old versions that this run wrote; returns those of earlier runs, which
+    the caller should delete.
+    """
+    commits = _commits(spark, path)
+    versions = commits.orderBy("committed_ns").collect() if commits is not None else []
+    if len(versions) < 2:
+        return []
+    removal = (None, versions[-2]["committed_ns"], None, "removed")
+    spark.createDataFrame([removal], COMMIT_SCHEMA).write.mode("append").parquet(f"{path}/{COMMITS}")
+    folders = [f"{path}/{r['version']}" for r in versions[:-1]]
+    return [folder for folder in folders if not remove_own_folder(spark, folder)]
