@@ -175,6 +175,11 @@ def test_conversations_read_back(spark):
     ("<div id=menu><a href=a>Home</a></div><div>" + "long text " * 20 + "</div><p>end</p><footer>f</footer>", ("long text " * 20).strip() + "\nend"),
     ("<div>\n <h1>Title</h1>\n <div>\n <div>\n <div>\n <p>" + "long text " * 20 + "</p>\n </div>\n </div>\n </div>\n <div>\n <div>\n <p>end</p></div></div></div>", "Title\n" + ("long text " * 20).strip() + "\nend"),
     ("<ul><li><a href=x>Home</a></ul><article><p>One</p><p><a href=y>The source</a></p></article>", "One\nThe source"),
+    ("<article><h2 id='search'>How search works</h2><p>body</p></article>", "How search works\nbody"),
+    ("<article><h2 id='related-work'>Related work</h2><section id='social'><p>One</p></section><section id=comments><p>Nice</p></section></article>", "Related work\nOne"),
+    ("<article><p>One <span class='ad'>Buy <span>now</span></span> two</p><a class=ad><div>Buy</div></a><p>x<span class=ad>open</p><p>y</p></article>", "One two\nx\ny"),
+    ("<article><p>One <button>Share</button> two <input> <svg><g><text>s</text></g></svg>three<select><option>a<option>b</select></p></article>", "One two three"),
+    ("<div class='header'>My Site</div><div class='post-header'><h1>Title</h1></div><p>text</p>", "Title\ntext"),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
