@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.hashing import Layout, laid_out, mix
-from ordermart.llm.tables import from_files, locator, stored
+from ordermart.llm.tables import from_files, stored
 from ordermart.llm.workers import map_arrow
 
 IN_WORD = np.array([b not in (0x20, *range(0x09, 0x0E)) for b in range(256)])
@@ -150,7 +150,8 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """doc_id, text without repeated passages, and removed_chunks (how many went) of every row of docs."""
-    docs = from_files(docs, "documents").select("doc_id", locator().alias("locator"), "text")
+    place_in_files = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))  # short, as many rows carry it
+    docs = from_files(docs, "documents").select("doc_id", place_in_files.alias("locator"), "text")
     kinds = dict(docs.dtypes)
     source = f"doc_id {kinds['doc_id']}, locator {kinds['locator']}"
     place = F.struct("doc_id", "locator", "start")
