@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import bpe, decontamination, exact_dedup, ngram_join, toxicity
 from ordermart.llm.queries import table
-from ordermart.llm.tables import from_files, locator, stored
+from ordermart.llm.tables import from_files, stored, unused, without_rows
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model, "_score").where(F.col("_score") < toxicity.PREDICTED_FROM).drop("_score")
+    score = unused(docs, "_score")
+    return toxicity.score(docs, model, score).where(F.col(score) < toxicity.PREDICTED_FROM).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     classes = stored(ngram_join.near_duplicates(docs), "classes")
     first = classes.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "locator")).alias("first"))
     joined = classes.where("n_shingles > 0").join(first, "component_id")
-    dropped = joined.where(F.col("locator") != F.col("first.locator")).select(F.col("locator").alias("dropped"))
-    return docs.withColumn("_locator", locator()).join(dropped, F.col("_locator") == F.col("dropped"), "left_anti").drop("_locator")
+    return without_rows(docs, joined.where(F.col("locator") != F.col("first.locator")).select("locator"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.tables import from_files, locator, stored
+from ordermart.llm.tables import from_files, locator, stored, without_rows
 
 #: Word positions that each seed reads.
 MASKS = ((0, 1, 2, 5, 7, 8, 10), (0, 2, 4, 5, 6, 9, 10))
@@ -103,5 +103,4 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of docs in which no benchmark item is found, with all their columns."""
     docs = from_files(docs, "documents")
-    found = stored(find_passages(docs, benchmark).select(F.col("locator").alias("found")).distinct(), "contaminated")
-    return docs.withColumn("_locator", locator()).join(found, F.col("_locator") == F.col("found"), "left_anti").drop("_locator")
+    return without_rows(docs, stored(find_passages(docs, benchmark).select("locator").distinct(), "contaminated"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.tables import ascii_lower, from_files, locator, stored
+from ordermart.llm.tables import ascii_lower, from_files, locator, stored, without_rows
 from ordermart.runtime import fresh_dir
 
 #: State on the executors' disks; without preallocated files, which take megabytes for each state partition.
@@ -98,5 +98,4 @@ def find_copies(docs: DataFrame, files_per_batch: int = 1000) -> DataFrame:
 def drop_copies(docs: DataFrame, files_per_batch: int = 1000) -> DataFrame:
     """The rows of docs without copies: one row of each group of equal texts stays, with all its columns."""
     docs = from_files(docs, "documents")
-    dropped = find_copies(docs, files_per_batch).where(~F.col("kept")).select(F.col("locator").alias("dropped"))
-    return docs.withColumn("_locator", locator()).join(dropped, F.col("_locator") == F.col("dropped"), "left_anti").drop("_locator")
+    return without_rows(docs, find_copies(docs, files_per_batch).where(~F.col("kept")).select("locator"))

@@ -38,3 +38,17 @@ def ascii_lower(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """name, or a variation of it that no column of df has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def without_rows(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """docs, read from files, without the rows at the given places (one column of locators); all other rows keep all their columns."""
+    at, gone = unused(docs, "_at"), unused(docs, "_gone")
+    return docs.withColumn(at, locator()).join(places.toDF(gone), F.col(at) == F.col(gone), "left_anti").drop(at)
