@@ -1,8 +1,8 @@
 """Chat conversations written as training text with a loss mask, by Spark expressions only.
 
-The turns of a conversation are collected as structs and sorted; an array
-aggregation merges adjacent turns of one role into one marked turn; the text is
-then concatenated from the merged turns:
+The turns of a conversation are collected as structs and sorted; array functions
+merge adjacent turns of one role into one marked turn; the text is then
+concatenated from the merged turns:
 
     <|turn:user|>first text<|next|>second text<|end|><|turn:assistant|>answer<|end|>
 
@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.lists import BLOCK, block_starts, let, long_sums
+
 #: Strings that steer common chat templates, this one's marker start first.
 CONTROLS = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 NEXT, END = "<|next|>", "<|end|>"
@@ -43,17 +45,22 @@ def unescape(text: Column) -> Column:
 
 
 def merged_turns(turns: Column) -> Column:
-    """Sorted turns as array<struct<role, texts>>, adjacent turns of one role merged."""
-    empty = F.array().cast("array<struct<role:string,texts:array<string>>>")
+    """Sorted turns as array<struct<role, texts>>, adjacent turns of one role merged.
+
+    The places where the role changes cut the turns into runs, and each run becomes one merged turn.
+    """
 
-    def add(done: Column, turn: Column) -> Column:
-        last = F.element_at(done, -1)
-        joined = F.struct(last["role"].alias("role"), F.array_append(last["texts"], turn["text"]).alias("texts"))
-        started = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        same = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["role"] == turn["role"])
-        return F.when(same, F.array_append(F.slice(done, 1, F.size(done) - 1), joined)).otherwise(F.array_append(done, started))
+    def merge(turns: Column) -> Column:
+        role = lambda at: F.get(turns, at)["role"]
+        places = F.transform(turns, lambda turn, i: F.when((i == 0) | (turn["role"] != role(i - 1)), i))
 
-    return F.aggregate(turns, empty, add)
+        def run(starts: Column) -> Column:
+            texts = lambda start, i: F.slice(turns, start + 1, F.coalesce(F.get(starts, i + 1), F.size(turns)) - start)
+            return F.transform(starts, lambda start, i: F.struct(role(start).alias("role"), F.transform(texts(start, i), lambda turn: turn["text"]).alias("texts")))
+
+        return let(F.array_compact(places), run)
+
+    return let(turns, merge)
 
 
 def pieces_of(turn: Column) -> Column:
@@ -68,14 +75,9 @@ def pieces_of(turn: Column) -> Column:
 
 def loss_spans(pieces: Column) -> Column:
     """Code point spans (start, end exclusive) of the pieces under the loss mask."""
-    state = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans"))
-
-    def step(done: Column, piece: Column) -> Column:
-        end = done["at"] + F.length(piece["piece"])
-        span = F.struct(done["at"].alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(piece["loss"], F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
-
-    return F.aggregate(pieces, state, step, lambda done: done["spans"])
+    ends = long_sums(F.transform(pieces, lambda piece: F.length(piece["piece"])))
+    spans = F.zip_with(pieces, ends, lambda piece, end: F.when(piece["loss"], F.struct((end - F.length(piece["piece"])).alias("start"), end.alias("end"))))
+    return F.array_compact(spans)
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -106,9 +108,22 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_loss(formatted: Column, spans: Column) -> Column:
-    """All text under the loss mask, unescaped."""
-    part = lambda span: unescape(F.substr(formatted, (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int")))
-    return F.array_join(F.transform(spans, part), "")
+    """All text under the loss mask, unescaped.
+
+    A place in a text is found by counting from its beginning, so the text around each block of
+    spans is taken out first.
+    """
+
+    def read(block: Column) -> Column:
+        begin = F.get(block, 0)["start"]
+        around = F.substr(formatted, (begin + 1).cast("int"), (F.element_at(block, -1)["end"] - begin).cast("int"))
+        part = lambda text, span: unescape(F.substr(text, (span["start"] - begin + 1).cast("int"), (span["end"] - span["start"]).cast("int")))
+        return let(around, lambda text: F.array_join(F.transform(block, lambda span: part(text, span)), ""))
+
+    def cut(spans: Column) -> Column:
+        return F.array_join(F.transform(block_starts(spans), lambda start: let(F.slice(spans, start, BLOCK), read)), "")
+
+    return let(spans, cut)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermart.llm.lists import let, long_sums
+
 SPAN = "struct<start:bigint,end:bigint,kind:string,hit:string>"
 
 
@@ -17,15 +19,13 @@ def find(text: Column, kind: str, pattern: str) -> Column:
     nothing = F.array().cast(f"array<{SPAN}>")
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.zip_with(F.split(text, pattern, -1), hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), nothing.alias("found"))
 
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + part["gap"]
-        end = begin + F.length(part["hit"])
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["hit"].alias("hit"))
-        return F.struct(end.alias("at"), F.array_append(done["found"], span).alias("found"))
+    def place(parts: Column) -> Column:
+        ends = long_sums(F.transform(parts, lambda part: part["gap"] + F.length(part["hit"])))
+        span = lambda part, end: F.struct((end - F.length(part["hit"])).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["hit"].alias("hit"))
+        return F.zip_with(parts, ends, span)
 
-    found = F.aggregate(F.filter(parts, lambda part: part["hit"].isNotNull()), start, step, lambda done: done["found"])
+    found = let(F.filter(parts, lambda part: part["hit"].isNotNull()), place)
     return F.when(text.rlike(pattern), found).otherwise(nothing)
 
 

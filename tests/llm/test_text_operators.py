@@ -8,8 +8,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, chat_format, decontamination, exact_dedup, html_text, line_dedup, ngram_join, pii, secret_scan, toxicity
+from ordermart.llm import bpe, chat_format, decontamination, exact_dedup, html_text, line_dedup, ngram_join, pii, secret_scan, spans, toxicity
 
 DOCS = "doc_id long, text string, digest string, locator string, spans string"  # the last three clash with names used inside
 
@@ -168,6 +169,25 @@ def test_conversations_read_back(spark):
     assert loss == {1: "b<|end|>\\<", 2: "", None: ""}
 
 
+def test_spans_of_many_matches(spark):
+    rng = random.Random(9)
+    text = "".join(rng.choice(["é", "x", "12", "7 ", "😀"]) for _ in range(9000))
+    found = spark.createDataFrame([(text,), ("none",), ("",)], "t string").coalesce(1).select(spans.find(F.col("t"), "n", "[0-9]+").alias("found")).collect()
+    assert [(s.start, s.end, s.hit) for s in found[0].found] == [(*m.span(), m[0]) for m in re.finditer("[0-9]+", text)]
+    assert found[1].found == found[2].found == []
+
+
+def test_long_conversations_read_back(spark):
+    """Made-up turns: runs of one role of any length, over several blocks of sums."""
+    rng = random.Random(8)
+    rows = [(1, i, rng.choice(["user", "assistant", "assistant"]), f"text {i}" * (i % 3)) for i in range(3000)]
+    done = chat_format.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    read = done.select(chat_format.read_turns(done.formatted).alias("turns"), chat_format.read_loss(done.formatted, done.loss_spans).alias("loss")).first()
+    assert [tuple(t) for t in read.turns] == [(role, text) for _, _, role, text in rows]
+    assert read.loss == "".join(text for _, _, role, text in rows if role == "assistant")
+    assert chat_format.format_conversations(done.select("conv_id", "conv_id", "formatted", "formatted").toDF("conv_id", "turn", "role", "text").limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""),
     ("<nav><a href=x>Home</a></nav><footer>c</footer>", ""),
