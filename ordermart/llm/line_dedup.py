@@ -23,7 +23,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.hashing import Layout, laid_out, mix
@@ -101,22 +101,31 @@ def index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row with the digest of every listed block, and of every passage in the blocks to be compared by passages."""
+    """A row with the digest of every listed block, and of every passage in the blocks to be compared by passages.
+
+    later says that the batch holds an earlier row of the same digest, so that very common passages
+    are settled here but for one row a batch.
+    """
     for batch in batches:
-        rows, found = [], []
-        for row, (text, blocks) in enumerate(zip(batch.column("text"), batch.column("blocks").to_pylist())):
-            data = text.as_py().encode()
-            for block in blocks:
-                spans = [(block["start"], block["end"])]
+        places = [(r["doc_id"] is not None, r["doc_id"], r["locator"]["file"], r["locator"]["row"]) for r in batch.select(["doc_id", "locator"]).to_pylist()]
+        texts, listed = batch.column("text"), batch.column("blocks").to_pylist()
+        rows, found, met = [], [], set()
+        for row in sorted(range(len(places)), key=places.__getitem__):
+            data, spans = texts[row].as_py().encode(), []
+            for block in listed[row]:
+                spans.append((block["start"], block["end"]))
                 if block["by_passage"]:
-                    words = [word.span() for word in WORD.finditer(data, *spans[0])]
+                    words = [word.span() for word in WORD.finditer(data, *spans[-1])]
                     if len(words) > PASSAGE:
                         spans.extend((first[0], last[1]) for first, last in zip(words, words[PASSAGE - 1 :]))
-                found.extend((blake2b(data[start:end], digest_size=16).digest(), start, end) for start, end in spans)
-                rows.extend([row] * len(spans))
-        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.binary(), pa.int32(), pa.int32()))]
+            for start, end in sorted(spans):
+                digest = blake2b(data[start:end], digest_size=16).digest()
+                found.append((digest, start, end, digest in met))
+                met.add(digest)
+            rows.extend([row] * len(spans))
+        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.binary(), pa.int32(), pa.int32(), pa.bool_()))]
         row = pa.array(rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("locator").take(row), *columns], names=["doc_id", "locator", "digest", "start", "end"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("locator").take(row), *columns], names=["doc_id", "locator", "digest", "start", "end", "later"])
 
 
 def cut(text: str, spans: list[dict]) -> tuple[str, int]:
@@ -148,6 +157,13 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, removed], names=["doc_id", "text", "removed_chunks"])
 
 
+def repeats(passages: DataFrame) -> DataFrame:
+    """All passages but the first of each digest; those known to be later are spread over the tasks."""
+    settled = F.when(F.col("later"), F.xxhash64("locator", "start"))
+    of_digest = Window.partitionBy("digest", settled).orderBy("doc_id", "locator", "start")
+    return passages.withColumn("n", F.row_number().over(of_digest)).where("later or n > 1")
+
+
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """doc_id, text without repeated passages, and removed_chunks (how many went) of every row of docs."""
     place_in_files = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))  # short, as many rows carry it
@@ -163,10 +179,10 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     blocks = shared.join(first, ["anchor", "key"], "left").select("locator", F.struct("start", "end", F.coalesce(place == F.col("first"), F.lit(False)).alias("by_passage")).alias("block"))
     by_text = blocks.groupBy(F.col("locator").alias("at")).agg(F.collect_list("block").alias("blocks"))  # at most the blocks of one text
 
+    # Both joins of this query deal the texts by their place, so the texts are shuffled once.
     listed = docs.join(by_text, F.col("locator") == F.col("at")).select("doc_id", "locator", "text", "blocks")
-    passages = stored(map_arrow(listed, read_passages, f"{source}, digest binary, start int, end int"), "passages")
-    repeated = passages.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = passages.join(repeated, "digest").where(place != F.col("first"))
+    listed = listed.sortWithinPartitions("locator")  # a repeated task then forms the same batches
+    later = repeats(map_arrow(listed, read_passages, f"{source}, digest binary, start int, end int, later boolean"))
     removed = later.groupBy(F.col("locator").alias("at")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marked = docs.join(removed, F.col("locator") == F.col("at"), "left").select("doc_id", "text", "spans")
     return map_arrow(marked, cut_texts, f"doc_id {kinds['doc_id']}, text string, removed_chunks long")
