@@ -36,6 +36,8 @@ ROLLING, MEAN_LINES = 2, 4
 LEAST_WORDS, LONG_LINE = 10, 50
 #: Words in a row that count as a repeated passage, and words of an anchor.
 PASSAGE, ANCHOR = 50, 25
+#: Whether a batch holds equals of a block.
+ALONE, FIRST, LATER = range(3)
 WORD, SPACE = re.compile(rb"\S+"), re.compile(rb"\s*")
 
 
@@ -86,9 +88,29 @@ def chunks_of(texts: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return owner[first], texts.hashes(starts[first], ends[last]), starts[first] - begin, ends[last] - begin
 
 
+def met(kinds: np.ndarray) -> np.ndarray:
+    """For each number: LATER if an equal one precedes it, FIRST if equals only follow, ALONE without equals."""
+    order = np.argsort(kinds, kind="stable")
+    same = np.diff(kinds[order]) == 0
+    result = np.full(len(kinds), ALONE, np.int32)
+    result[order[:-1][same]] = FIRST
+    result[order[1:][same]] = LATER
+    return result
+
+
+def in_place_order(batch: pa.RecordBatch) -> list[int]:
+    """The rows of a batch by doc_id (null first), then locator, as Spark orders them."""
+    places = [(r["doc_id"] is not None, r["doc_id"], r["locator"]["file"], r["locator"]["row"]) for r in batch.select(["doc_id", "locator"]).to_pylist()]
+    return sorted(range(len(places)), key=places.__getitem__)
+
+
 def index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every block and chunk: its text's doc_id and locator, anchor (of a chunk, its hash), hash and bytes."""
+    """A row for every block and chunk: its text's doc_id and locator, anchor (of a chunk, its hash), hash and bytes.
+
+    met says whether the batch holds equal blocks, so that very common ones are settled here but for one row a batch.
+    """
     for batch in batches:
+        batch = batch.take(pa.array(in_place_order(batch), pa.int64()))
         at, columns = 0, []
         for texts, layout in laid_out(t.as_py() for t in batch.column("text")):
             owner, digest, start, end = chunks_of(layout)
@@ -96,8 +118,10 @@ def index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 columns.append((number + at, anchor.view(np.int64), key.view(np.int64), first.astype(np.int32), last.astype(np.int32)))
             at += len(texts)
         if columns:
-            row, *rest = (pa.array(np.concatenate(c)) for c in zip(*columns))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("locator").take(row), *rest], names=["doc_id", "locator", "anchor", "key", "start", "end"])
+            row, anchor, key, start, end = (np.concatenate(c) for c in zip(*columns))
+            values = [pa.array(x) for x in (anchor, key, start, end, met(3 * key + anchor))]
+            row = pa.array(row)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("locator").take(row), *values], names=["doc_id", "locator", "anchor", "key", "start", "end", "met"])
 
 
 def read_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,10 +131,9 @@ def read_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     are settled here but for one row a batch.
     """
     for batch in batches:
-        places = [(r["doc_id"] is not None, r["doc_id"], r["locator"]["file"], r["locator"]["row"]) for r in batch.select(["doc_id", "locator"]).to_pylist()]
         texts, listed = batch.column("text"), batch.column("blocks").to_pylist()
         rows, found, met = [], [], set()
-        for row in sorted(range(len(places)), key=places.__getitem__):
+        for row in in_place_order(batch):
             data, spans = texts[row].as_py().encode(), []
             for block in listed[row]:
                 spans.append((block["start"], block["end"]))
@@ -157,6 +180,23 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, removed], names=["doc_id", "text", "removed_chunks"])
 
 
+def shared_blocks(index: DataFrame) -> DataFrame:
+    """locator, start and end of the blocks whose anchor occurs again, and by_passage.
+
+    That holds where blocks around an anchor differ, for the first of each kind, which stands for its equals.
+    """
+    later = F.col("met") == LATER
+    of_anchor = Window.partitionBy("anchor", F.when(later, F.xxhash64("locator", "start"))).orderBy("key", "doc_id", "locator", "start")
+    whole = of_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = index.select(
+        "locator", "start", "end", "met",
+        (F.sum(F.when(F.col("met") == ALONE, 1).otherwise(2)).over(whole) > 1).alias("again"),
+        (F.first("key").over(whole) != F.last("key").over(whole)).alias("differ"),
+        (F.col("key") != F.lag("key").over(of_anchor)).alias("new_kind"),
+    )
+    return marked.where("again").select("locator", "start", "end", F.expr("differ and coalesce(new_kind, true)").alias("by_passage"))
+
+
 def repeats(passages: DataFrame) -> DataFrame:
     """All passages but the first of each digest; those known to be later are spread over the tasks."""
     settled = F.when(F.col("later"), F.xxhash64("locator", "start"))
@@ -170,13 +210,8 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     docs = from_files(docs, "documents").select("doc_id", place_in_files.alias("locator"), "text")
     kinds = dict(docs.dtypes)
     source = f"doc_id {kinds['doc_id']}, locator {kinds['locator']}"
-    place = F.struct("doc_id", "locator", "start")
-    index = stored(map_arrow(docs, index_blocks, f"{source}, anchor long, key long, start int, end int"), "blocks")
-    anchors = index.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("key") != F.max("key")).alias("differ")).where("n > 1").drop("n")
-    shared = stored(index.join(anchors, "anchor"), "shared")
-    # Where blocks around an anchor differ, the first of each kind stands for its equals.
-    first = shared.where("differ").groupBy("anchor", "key").agg(F.min(place).alias("first"))
-    blocks = shared.join(first, ["anchor", "key"], "left").select("locator", F.struct("start", "end", F.coalesce(place == F.col("first"), F.lit(False)).alias("by_passage")).alias("block"))
+    index = map_arrow(docs, index_blocks, f"{source}, anchor long, key long, start int, end int, met int")
+    blocks = stored(shared_blocks(index), "blocks").select("locator", F.struct("start", "end", "by_passage").alias("block"))
     by_text = blocks.groupBy(F.col("locator").alias("at")).agg(F.collect_list("block").alias("blocks"))  # at most the blocks of one text
 
     # Both joins of this query deal the texts by their place, so the texts are shuffled once.
