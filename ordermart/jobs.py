@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import quality, source_tests, versions
-from ordermart.plans import addresses, approx, categories, incremental, marts, metrics, models, monitoring, pipeline, quarantine, reports, restatements, staging
+from ordermart.plans import addresses, approx, categories, drift, extracts, incremental, marts, metrics, models, monitoring, pipeline, quarantine, reports, restatements, staging
 from ordermart.runtime import fresh_dir
 from ordermart.sources.tables import RawReader, parquet_catalog, table_path
 from ordermart.streaming import jobs as streaming_jobs
@@ -485,3 +485,24 @@ def seller_delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     return reports.category_review_scores(w.fct, w.items, w.products)
+
+
+# ---------------------------------------------------------------- drift of raw values and extracts of orders
+
+
+def raw_data_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift.raw_data_drift(parquet_catalog(spark, root))
+
+
+def overdue_orders(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return extracts.overdue_orders(w.core, w.items, w.customers, w.raw("raw_orders"))
+
+
+REFERENCE_SECRET = "k7"
+
+
+def shareable_orders(spark: SparkSession, root: str, secret: str = REFERENCE_SECRET) -> DataFrame:
+    """Callers who share the extract pass a secret of their own."""
+    w = _w(spark, root)
+    return extracts.shareable_orders(w.fct, w.stg["stg_customers"], secret)

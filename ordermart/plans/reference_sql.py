@@ -907,3 +907,60 @@ f AS (SELECT * FROM m WHERE order_month < date_trunc('month', known_at))
 SELECT f.order_month, f.known_at, f.orders, CAST(f.gmv AS DOUBLE) AS gmv, CAST(f.gmv - p.gmv AS DOUBLE) AS gmv_change
 FROM f LEFT JOIN f p ON p.order_month = f.order_month AND p.known_at + INTERVAL 1 MONTH = f.known_at"""
 BY_QUERY.update({"category_cross_sell": CATEGORY_CROSS_SELL_SQL, "gmv_restatements": GMV_RESTATEMENTS_SQL})
+
+OVERDUE_ORDERS_SQL = _q(
+    """, t AS (SELECT max(_loaded_at) AS as_of FROM raw_orders),
+s AS (SELECT order_id, string_agg(DISTINCT seller_id, ', ' ORDER BY seller_id) AS sellers FROM stg_order_items GROUP BY 1)
+SELECT f.order_id, f.order_status, c.customer_state, f.estimated_delivery_at,
+       date_diff('day', CAST(f.estimated_delivery_at AS DATE), CAST(as_of AS DATE)) AS days_overdue, coalesce(s.sellers, '') AS sellers, f.total_paid
+FROM fct_orders f CROSS JOIN t LEFT JOIN s ON s.order_id = f.order_id LEFT JOIN dim_customers c ON c.customer_id = f.customer_id
+WHERE f.delivered_at IS NULL AND f.order_status IN ('created','approved','invoiced','processing','shipped') AND f.estimated_delivery_at < as_of"""
+)
+
+SHAREABLE_ORDERS_SQL = _q(
+    """, o AS (
+  SELECT f.*, c.customer_unique_id AS person, upper(c.customer_state) AS state,
+         CASE WHEN regexp_full_match(c.customer_zip_code_prefix, '[0-9]{1,5}') THEN lpad(c.customer_zip_code_prefix, 5, '0') END AS zip
+  FROM fct_orders f JOIN stg_customers c ON c.customer_id = f.customer_id WHERE c.customer_unique_id IS NOT NULL),
+z AS (SELECT zip AS a FROM o WHERE zip IS NOT NULL GROUP BY 1 HAVING count(DISTINCT person) >= 20),
+o3 AS (SELECT * FROM o WHERE zip IS NULL OR zip NOT IN (SELECT a FROM z)),
+z3 AS (SELECT zip[:3] AS a FROM o3 WHERE zip IS NOT NULL GROUP BY 1 HAVING count(DISTINCT person) >= 20),
+o2 AS (SELECT * FROM o3 WHERE zip IS NULL OR zip[:3] NOT IN (SELECT a FROM z3)),
+st AS (SELECT state AS a FROM o2 WHERE state IS NOT NULL GROUP BY 1 HAVING count(DISTINCT person) >= 20)
+SELECT sha256('k7' || order_id) AS order_ref, sha256('k7' || person) AS person_ref, coalesce(z.a, z3.a, st.a) AS area, order_month, order_status,
+       days_to_deliver, days_vs_estimate, items_count, items_revenue, freight_total, total_paid, review_score
+FROM o LEFT JOIN z ON z.a = o.zip LEFT JOIN z3 ON z3.a = o.zip[:3] LEFT JOIN st ON st.a = o.state"""
+)
+
+
+def _drift_sql(table: str, column: str, text: bool) -> str:
+    """Each month joined with the one before, value by value."""
+    value = column if text else f"CASE WHEN isfinite(TRY_CAST({column} AS DOUBLE)) THEN TRY_CAST({column} AS DOUBLE) END"
+    known = "true" if text else "v IS NOT NULL"
+    share = lambda month, upto: f"(SELECT count(*) FROM r WHERE r.m = {month} AND {known} AND {upto})::DOUBLE / (SELECT count(*) FROM r WHERE r.m = {month} AND {known})"
+    upto = "r.v IS NOT DISTINCT FROM x.v" if text else "r.v <= x.v"
+    total = "sum(gap) / 2" if text else "max(gap)"
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, p.m AS load_month, p.n AS rows, p.nulls / p.n AS null_share, d.drift FROM (
+  WITH r AS (SELECT date_trunc('month', _loaded_at) AS m, {value} AS v FROM {table}),
+  p AS (SELECT m, lag(m) OVER (ORDER BY m) AS b FROM r GROUP BY m),
+  x AS (SELECT DISTINCT p.m, p.b, r.v FROM p JOIN r ON r.m IN (p.m, p.b) WHERE {known}),
+  g AS (SELECT x.m, abs({share('x.m', upto)} - {share('x.b', upto)}) AS gap FROM x)
+  SELECT m, {total} AS drift FROM g GROUP BY m) d
+RIGHT JOIN (SELECT date_trunc('month', _loaded_at)::TIMESTAMP AS m, count(*) AS n, count_if({column} IS NULL) AS nulls FROM {table} GROUP BY 1) p ON p.m = d.m
+WHERE p.m > (SELECT date_trunc('month', min(_loaded_at)) FROM {table})"""
+
+
+RAW_DATA_DRIFT_SQL = "\nUNION ALL\n".join(
+    _drift_sql(table, column, text)
+    for table, column, text in [
+        ("raw_orders", "order_status", True),
+        ("raw_order_items", "price", False),
+        ("raw_order_items", "freight_value", False),
+        ("raw_order_payments", "payment_type", True),
+        ("raw_order_payments", "payment_value", False),
+        ("raw_order_payments", "payment_installments", False),
+        ("raw_order_reviews", "review_score", False),
+        ("raw_customers", "customer_state", True),
+    ]
+)
+BY_QUERY.update({"overdue_orders": OVERDUE_ORDERS_SQL, "shareable_orders": SHAREABLE_ORDERS_SQL, "raw_data_drift": RAW_DATA_DRIFT_SQL})
