@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import quality, source_tests, versions
-from ordermart.plans import addresses, approx, categories, drift, extracts, incremental, marts, metrics, models, monitoring, pipeline, quarantine, reports, restatements, staging
+from ordermart.plans import addresses, approx, categories, drift, extracts, fact_history, incremental, marts, metrics, models, monitoring, pipeline, quarantine, reports, restatements, staging
 from ordermart.runtime import fresh_dir
 from ordermart.sources.tables import RawReader, parquet_catalog, table_path
 from ordermart.streaming import jobs as streaming_jobs
@@ -405,6 +405,15 @@ def staged_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
     return incremental.maintain_staged_orders(spark, parquet_catalog(spark, root)("raw_orders"), path).read()
 
 
+FIRST_RUN, KEEP_FROM = datetime(2024, 1, 1, 6), datetime(2024, 7, 1, 6)
+
+
+def fact_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of the fact as of each monthly run whose version is still kept."""
+    path = f"{fresh_dir(spark, 'fact_versions')}/fct_orders"
+    return fact_history.version_totals(fact_history.keep_versions(spark, parquet_catalog(spark, root), path, FIRST_RUN, KEEP_FROM))
+
+
 # ---------------------------------------------------------------- streams over the raw tables
 
 
