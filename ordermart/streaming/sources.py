@@ -10,12 +10,12 @@ storage.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.runtime import is_file
 from ordermart.sources import store
 from ordermart.sources.tables import RAW_TABLES
 
@@ -27,7 +27,7 @@ def raw_stream(spark: SparkSession, table_path: str, table: str, max_files_per_t
     reader = spark.readStream.schema(RAW_TABLES[table].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if table_path.endswith(".parquet") and "." in os.path.basename(table_path):
+    if is_file(spark, table_path):  # a stream reads folders only
         folder, name = table_path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(table_path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermart import jobs
 from ordermart.sources import store
-from ordermart.sources.tables import parquet_catalog
+from ordermart.sources.tables import RAW_TABLES, parquet_catalog, table_path
 from ordermart.streaming import jobs as streaming
 
 ROOT = "sf0.001"
@@ -66,3 +67,22 @@ def test_gate_counts_of_loads_split_over_batches(spark, tmp_path, monkeypatch):
     counts = [rows_of(store.read_table(spark, str(tmp_path / name / "gate_counts"))) for name in ("split", "whole")]
     assert len(counts[0]) == orders.select("_loaded_at").distinct().count()
     assert_same_rows(*counts)
+
+
+def in_parts(spark, folder) -> str:
+    """A folder of made-up order tables, each stored as a folder of several Parquet files."""
+    day, later = datetime(2024, 1, 2, 6), datetime(2024, 1, 3, 6)
+    order = lambda o, status, load: (o, "c", status, "2024-01-01 10:00:00", None, None, None, None, load, "f")
+    rows = {
+        "raw_orders": [order("a", "created", day), order("a", "delivered", later), order("b", "odd", later), order("b", "created", later)],
+        "raw_order_items": [(o, "1", "p", "s", None, "2.50", "1.00", load, "f") for o, load in (("a", day), ("b", later))],
+        "raw_order_payments": [(o, "1", "card", "1", "3.50", load, "f") for o, load in (("a", day), ("b", later))],
+    }
+    for table, made in rows.items():
+        spark.createDataFrame(made, RAW_TABLES[table].schema).repartition(2).write.parquet(table_path(str(folder), table))
+    return str(folder)
+
+
+def test_gate_counts_of_a_table_in_several_files(spark, tmp_path):
+    counts = jobs.stream_gate_counts(spark, in_parts(spark, tmp_path))
+    assert sorted(rows_of(counts)) == [(datetime(2024, 1, 2, 6), 1, 0, 0, 0, 0), (datetime(2024, 1, 3, 6), 3, 0, 2, 1, 1)]
