@@ -86,3 +86,8 @@ def in_parts(spark, folder) -> str:
 def test_gate_counts_of_a_table_in_several_files(spark, tmp_path):
     counts = jobs.stream_gate_counts(spark, in_parts(spark, tmp_path))
     assert sorted(rows_of(counts)) == [(datetime(2024, 1, 2, 6), 1, 0, 0, 0, 0), (datetime(2024, 1, 3, 6), 3, 0, 2, 1, 1)]
+
+
+def test_daily_gmv_of_tables_in_several_files(spark, tmp_path):
+    days = jobs.stream_gmv_daily(spark, in_parts(spark, tmp_path))
+    assert rows_of(days) == [(datetime(2024, 1, 1), 2, 5.0, 2.0, 7.0)]
