@@ -91,3 +91,10 @@ def test_gate_counts_of_a_table_in_several_files(spark, tmp_path):
 def test_daily_gmv_of_tables_in_several_files(spark, tmp_path):
     days = jobs.stream_gmv_daily(spark, in_parts(spark, tmp_path))
     assert rows_of(days) == [(datetime(2024, 1, 1), 2, 5.0, 2.0, 7.0)]
+
+
+def test_latest_orders_of_a_table_in_several_files(spark, tmp_path):
+    root = in_parts(spark, tmp_path)
+    latest = jobs.stream_latest_orders(spark, root)
+    assert latest.count() == 2
+    assert_same_rows(rows_of(latest), rows_of(jobs.stg_orders(spark, root)))
