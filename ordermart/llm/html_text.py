@@ -1,12 +1,13 @@
 """The main text of web pages, by the distribution of text over line blocks.
 
 Markup is stripped into lines, one per block element. Lines of page furniture
-(menus, headers, footers, sidebars, notices, adverts, forms, comments) have length
-zero, and so have lines outside a marked article that are mostly link text. Lengths are summed over sliding
-windows of lines; a surge is where the sum rises from zero and a dive where it
-falls back to zero. The text between a surge and its dive is a stretch of
-content, and every stretch is kept; of a page that marks its article or main
-element, only those inside it.
+(menus, headers, footers, sidebars, notices, adverts, forms, comments) are left out.
+Of a page that marks its article or main element, all other lines inside it are the text.
+
+Elsewhere a line that is mostly link text may be part of a menu or of the article, and
+the lines around it decide. The lengths of lines of running text are summed over sliding
+windows; a surge is where the sum rises from zero and a dive where it falls back to
+zero. Link lines between a surge and its dive belong to the article, all others to menus.
 
 Defined results: null and empty pages, and pages of furniture only, give the
 empty text. Unclosed elements end with their parent or with the page. Pages are
@@ -26,8 +27,10 @@ from ordermart.llm.workers import map_arrow
 
 #: Lines per window.
 WINDOW = 3
-#: Outside a marked article, a line with at least this share of its text in links is a menu line.
+#: Outside a marked article, a line with at least this share of its text in links is a link line.
 LINKS = 0.7
+#: Characters of a line of running text, at least.
+RUNNING = 80
 
 #: Elements without text of the page; those that may stand inside a sentence don't end the line around them.
 SILENT = {"script", "style", "noscript", "template", "iframe", "svg", "canvas", "object", "select", "textarea", "button", "math"}
@@ -74,9 +77,9 @@ def is_furniture(name: str, attributes: str, inside: bool) -> bool:
     return bool(classes & FURNITURE_CLASSES) or (name not in HEADINGS and any(("id", word) in words for word in COMMENTS))
 
 
-def lines_of(page: str) -> list[tuple[str, int]]:
-    """The page's lines that hold text, as (text, length that counts)."""
-    lines: list[tuple[str, int, bool]] = []
+def lines_of(page: str) -> list[tuple[str, int, bool]]:
+    """The page's lines that hold text, as (text, length that counts, is it a link line)."""
+    lines: list[tuple[str, int, bool, bool]] = []
     open_tags: list[tuple[str, bool, bool]] = []  # name, is it furniture, is it in an article
     parts: list[str] = []
     linked = 0
@@ -88,8 +91,8 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         text = " ".join("".join(parts).split())
         if text:
             off, inside = open_tags[-1][1:] if open_tags else (False, False)
-            counts = 0 if off or (not inside and linked >= LINKS * len(text)) else len(text)
-            lines.append((text, counts, inside))
+            links = not off and not inside and linked >= LINKS * len(text)
+            lines.append((text, 0 if off or links else len(text), links, inside))
         parts.clear()
         linked = 0
 
@@ -138,19 +141,20 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         open_tags.append((name, off, inside or (not off and name in ("article", "main"))))
     add(page[at:])
     end_line()
-    marked = any(inside and counts for _, counts, inside in lines)
-    return [(text, counts if inside or not marked else 0) for text, counts, inside in lines]
+    marked = any(inside and counts for _, counts, _, inside in lines)
+    return [(text, counts, links) if inside or not marked else (text, 0, False) for text, counts, links, inside in lines]
 
 
 def stretches(lengths: list[int]) -> list[tuple[int, int]]:
-    """Line ranges between each surge of the windowed text length and the dive after it."""
-    sums = [sum(lengths[max(0, i - WINDOW + 1) : i + 1]) for i in range(len(lengths))] + [0]
+    """Line ranges of running text: from each surge of its windowed length to the last such line before the dive."""
+    running = [length if length >= RUNNING else 0 for length in lengths] + [0] * WINDOW
     found, surge = [], None
-    for i, total in enumerate(sums):
+    for i in range(len(running)):
+        total = sum(running[max(0, i - WINDOW + 1) : i + 1])
         if total and surge is None:
             surge = i
         elif not total and surge is not None:
-            found.append((surge, i))
+            found.append((surge, i - WINDOW + 1))
             surge = None
     return found
 
@@ -158,8 +162,8 @@ def stretches(lengths: list[int]) -> list[tuple[int, int]]:
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by line feeds; white space inside a block is one space."""
     lines = lines_of(page or "")
-    lengths = [counts for _, counts in lines]
-    return "\n".join(lines[i][0] for a, b in stretches(lengths) for i in range(a, b) if lengths[i])
+    in_text = {i for begin, end in stretches([counts for _, counts, _ in lines]) for i in range(begin, end)}
+    return "\n".join(text for i, (text, counts, links) in enumerate(lines) if counts or (links and i in in_text))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

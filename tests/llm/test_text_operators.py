@@ -205,6 +205,15 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_link_lines_belong_to_the_text_around_them():
+    """On made-up pages without a marked article, a link among paragraphs stays and menus without telling names go."""
+    links = lambda *names: "".join(f"<div><a href=x>{name}</a></div>" for name in names)
+    long = "Running text of an article. " * 5
+    page = f"<p>My site</p>{links('Home', 'News')}<h1>Title</h1><p>{long}</p>{links('The source')}<p>Short.</p><p>{long}</p>{links('More', 'Other', 'Next')}<p>{long}</p>{links('Terms', 'Imprint')}"
+    assert html_text.main_text(page).split("\n") == ["My site", "Title", long.strip(), "The source", "Short.", long.strip(), long.strip()]
+    assert html_text.stretches([90, 0, 5, 90, 0, 0, 0, 90, 0]) == [(0, 4), (7, 8)]
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
 
