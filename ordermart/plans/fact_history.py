@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import month_start
 from ordermart.functions.money import money_sum
 from ordermart.plans import incremental
+from ordermart.runtime import fresh_dir, made_folder, remove_own_folder
 from ordermart.sources.layers import BASE, LayeredTable
 from ordermart.sources.tables import LOADED_AT, RawReader
 
@@ -34,19 +35,20 @@ def runs_between(first: datetime, last: datetime) -> list[str]:
     return [str(datetime(m // 12, m % 12 + 1, 1, RUN_HOUR)) for m in months]
 
 
-def run_monthly(table: LayeredTable, raw: RawReader, runs: list[str]) -> None:
-    """Bring the fact up to each of the runs; runs that it has seen are skipped."""
+def run_monthly(table: LayeredTable, changes: DataFrame, runs: list[str]) -> None:
+    """Bring the fact up to each of the runs with the changes of their loads; runs that it has seen are skipped."""
     if table.last_label() is None and runs:
-        table.build(incremental.fact_over(lambda name: raw(name).where(F.col(LOADED_AT) <= F.lit(runs[0]).cast("timestamp_ntz"))), runs[0])
-    done = table.last_label()
-    waiting = [run for run in runs if run > done] if done else []
-    if not waiting:
-        return
-    until = F.lit(waiting[-1]).cast("timestamp_ntz")
-    loads = incremental.load_labels(lambda name: raw(name).where(F.col(LOADED_AT) <= until), incremental.ORDER_TABLES, done)
-    affected = incremental.affected_orders(raw, loads or [done, done])
-    by_run = affected.select("order_id", run_of(F.col("load").cast("timestamp_ntz")).cast("string").alias("load")).distinct()
-    table.merge(incremental.fact_changes(raw, by_run), "load", waiting)
+        table.build(changes.where(F.col("load") == runs[0]).drop("load"), runs[0])
+    if runs:
+        table.merge(changes.where(F.col("load") <= runs[-1]), "load", runs)
+
+
+def changes_by_run(spark: SparkSession, raw: RawReader, since: str, until: str, path: str) -> DataFrame:
+    """The changed fact rows of each run from since to until, stored at path; the first holds all that was known by then."""
+    known = lambda name: raw(name).where(F.col(LOADED_AT) <= F.lit(until).cast("timestamp_ntz"))
+    changes = incremental.fact_changes(known, lambda time: F.greatest(run_of(time).cast("string"), F.lit(since)))
+    changes.write.parquet(path)
+    return spark.read.schema(changes.schema).parquet(path)
 
 
 def keep_versions(spark: SparkSession, raw: RawReader, path: str, first: datetime, keep_from: datetime) -> LayeredTable:
@@ -58,10 +60,15 @@ def keep_versions(spark: SparkSession, raw: RawReader, path: str, first: datetim
     runs = runs_between(first, max(first, latest or first))
     oldest = next((run for run in runs if run >= str(keep_from)), runs[-1])  # of the versions that stay
     table = incremental.fact_table(spark, raw, path)
-    run_monthly(table, raw, [run for run in runs if run <= oldest])
-    if table.last_label() == oldest:
-        table.compact()  # the versions that stay then need no older files
-    run_monthly(table, raw, runs)
+    done = table.last_label()
+    if done is None or done < runs[-1]:
+        folder = made_folder(fresh_dir(spark, "fact_changes"))
+        changes = changes_by_run(spark, raw, done or runs[0], runs[-1], folder)
+        run_monthly(table, changes, [run for run in runs if run <= oldest])
+        if table.last_label() == oldest:
+            table.compact()  # the versions that stay then need no older files
+        run_monthly(table, changes, runs)
+        remove_own_folder(spark, folder)
     bases = [r["version"] for r in table.log() if r["kind"] == BASE and r["label"] == oldest]
     if bases and table.versions()[0][0] < bases[-1]:
         table.remove_versions(bases[-1])

@@ -4,20 +4,20 @@ Both are layered tables (ordermart.sources.layers): each load becomes a layer an
 version of its own, keyed by order_id, and no stored row of another order is touched. A
 restart resumes after the last merged load, and merging a load again changes nothing.
 
-A load affects the orders with a new order, item, payment or review row, and the orders
-that share a review id with a new review (the review may now belong to another order). Their
-fact rows are computed from all raw rows up to that load. A backlog of loads is computed in
-one pass: every affected order gets a snapshot per load that affects it, and a snapshot sees
-only the rows loaded by then.
+A load changes the orders with a new order, item, payment or review row, and the orders
+that lose a review to another order. A backlog of loads is computed in one pass: each staged
+row is valid from its load until a later load replaces it, each table gives an order's values
+as of the loads that changed them there, and the fact takes the latest values of all tables.
+The raw rows are dealt out by order once, and all later steps keep to that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.dedup import latest_per_key
@@ -55,46 +55,53 @@ def fact_over(raw: RawReader) -> DataFrame:
     )
 
 
-#: Parts an order's id from the load of its snapshot; sorts before any character of an id.
-AS_OF = "\u0001"
+Step = Callable[[Column], Column]
 
 
-def affected_orders(raw: RawReader, labels: Sequence[str]) -> DataFrame:
-    """(order_id, load) for each order whose fact row may change with a load between the first and last label."""
-
-    def arrived(table: str, *columns: str) -> DataFrame:
-        return raw(table).where(F.col(LOADED_AT).between(_ts(labels[0]), _ts(labels[-1]))).select(*columns, label_of(LOADED_AT).alias("load"))
-
-    direct = reduce(DataFrame.unionByName, [arrived(t, "order_id") for t in ORDER_TABLES])
-    reviews = raw("raw_order_reviews").select("review_id", "order_id", label_of(LOADED_AT).alias("known"))
-    sharing = reviews.join(arrived("raw_order_reviews", "review_id").distinct(), "review_id").where("known <= load")
-    return direct.unionByName(sharing.select("order_id", "load")).where("order_id is not null").distinct()
-
+def staged_by_step(raw: RawReader, model: staging.Model, step: Step, dealt_by: str = "order_id") -> DataFrame:
+    """The model's staged rows of every step: valid from the step load on, until a later step replaces them."""
+    rows = staging.require(raw(model.table), [f.source for f in model.fields if f.name in model.required])
+    typed = staging.conform(rows, model).withColumn("load", step(F.col("ingested_at"))).where("load is not null").repartition(dealt_by)
+    tiebreak = [c for c in model.columns if c not in model.keys and c != "ingested_at"]
+    newest = latest_per_key(typed, [*model.keys, "load"], [F.col("ingested_at").desc()], tiebreak)
+    return newest.withColumn("until", F.lead("load").over(Window.partitionBy(*model.keys).orderBy("load")))
 
-def snapshots(raw: RawReader, affected: DataFrame) -> RawReader:
-    """The raw rows that each (order_id, load) sees, with the load appended to their ids."""
 
-    def as_of(column: str) -> Column:
-        return F.concat(F.col(column), F.lit(AS_OF), F.col("load"))
+def valid_at() -> Column:
+    return (F.col("load") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
 
-    def seen(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-        return rows.join(ids, key).where(label_of(LOADED_AT) <= F.col("load"))
 
-    def read(table: str) -> DataFrame:
-        rows = raw(table)
-        if table != "raw_order_reviews":
-            return seen(rows, affected, "order_id").withColumn("order_id", as_of("order_id")).drop("load")
-        # a review id keeps one row across all its orders, so every row of the orders' review ids is needed
-        ids = seen(rows.where("review_id is not null"), affected, "order_id").select("review_id", "load").distinct()
-        return seen(rows, ids, "review_id").withColumns({c: as_of(c) for c in ("order_id", "review_id")}).drop("load")
+def at_steps(rows: DataFrame) -> DataFrame:
+    """Each row at every step that changed its order's rows."""
+    order = Window.partitionBy("order_id")
+    steps = F.array_union(F.collect_set("load").over(order), F.collect_set("until").over(order))
+    return rows.withColumn("_steps", steps).withColumn("at", F.explode("_steps")).drop("_steps")
 
-    return read
 
+def fact_changes(raw: RawReader, step: Step) -> DataFrame:
+    """The fact row of each order as of each step that changed it, with the step as load.
 
-def fact_changes(raw: RawReader, affected: DataFrame) -> DataFrame:
-    """The fact row of each affected order as of each load, with the load."""
-    facts = fact_over(snapshots(raw, affected))
-    return facts.withColumns({"load": F.substring_index("order_id", AS_OF, -1), "order_id": F.substring_index("order_id", AS_OF, 1)})
+    step gives the label of a load time; several loads may make one step. Text order is time order.
+    """
+    per = ["order_id", "at"]
+    pack = lambda df, name: df.select(*per, F.struct(*(c for c in df.columns if c not in per)).alias(name))
+    orders = staged_by_step(raw, staging.STG_ORDERS, step).drop("until", "ingested_at", "source_file").withColumnRenamed("load", "at")
+    items = at_steps(staged_by_step(raw, staging.STG_ORDER_ITEMS, step)).where(valid_at())
+    payments = at_steps(staged_by_step(raw, staging.STG_ORDER_PAYMENTS, step)).where(valid_at())
+    # a review may move to another order; then the order it leaves may have none
+    reviews = staged_by_step(raw, staging.STG_ORDER_REVIEWS, step, "review_id")
+    reviews = reviews.select("order_id", "review_id", "review_created_at", "review_score", "review_comment_message", "load", "until").repartition("order_id")
+    reviews = latest_per_key(at_steps(reviews), per, [valid_at().desc(), F.col("review_created_at").desc_nulls_first()], ["review_id"])
+    reviews = reviews.select(*per, *(F.when(valid_at(), F.col(c)).alias(c) for c in ("review_score", "review_comment_message")))
+
+    parts = {"_order": orders, "_items": marts.item_totals(items, per), "_payments": marts.payment_mix(payments, per), "_review": reviews}
+    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [pack(df, name) for name, df in parts.items()])
+    by_time = Window.partitionBy("order_id").orderBy("at")  # rows of the same step see each other
+    latest = changes.select(*per, F.lead("at").over(by_time).alias("_next"), *(F.last(name, ignorenulls=True).over(by_time).alias(name) for name in parts))
+    latest = latest.where("_order is not null and (_next is null or _next > at)")
+    joined = latest.select("order_id", "at", *(f"{name}.*" for name in parts))
+    core = joined.select(*marts.core_columns(), "review_score", "review_comment_message", F.col("at").alias("load"))
+    return core.select(*marts.FCT_ORDERS_COLUMNS, "load")
 
 
 def fact_table(spark: SparkSession, raw: RawReader, path: str) -> LayeredTable:
@@ -110,9 +117,10 @@ def maintain_fact(spark: SparkSession, raw: RawReader, path: str, cut: str, unti
     if table.last_label() is None:
         first = lambda name: raw(name).where(F.col(LOADED_AT) <= _ts(cut))
         table.build(fact_over(first), str(datetime.fromisoformat(cut)))
-    loads = load_labels(lambda t: raw(t) if until is None else raw(t).where(F.col(LOADED_AT) <= _ts(until)), ORDER_TABLES, table.last_label())
+    known = lambda name: raw(name) if until is None else raw(name).where(F.col(LOADED_AT) <= _ts(until))
+    loads = load_labels(known, ORDER_TABLES, table.last_label())
     if loads:
-        table.merge(fact_changes(raw, affected_orders(raw, loads)), "load", loads)
+        table.merge(fact_changes(known, lambda time: time.cast("string")), "load", loads)
     return table
 
 

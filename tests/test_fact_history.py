@@ -33,3 +33,9 @@ def test_versions_equal_the_fact_known_at_each_run(spark, tmp_path):
         table.read(0)
     again = fact_history.keep_versions(spark, raw, table.path, datetime(2024, 9, 1, 6), keep_from)
     assert again.versions() == table.versions() and len(again.log()) == len(table.log())
+
+
+def test_changes_of_all_runs_shuffle_each_table_once(spark):
+    changes = incremental.fact_changes(parquet_catalog(spark, data_dir("sf0.001")), lambda time: fact_history.run_of(time).cast("string"))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == len(incremental.ORDER_TABLES) + 1  # reviews go by review, then by order
