@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart.plans import fact_history, incremental
 from ordermart.sources.layers import VersionRemoved
-from ordermart.sources.tables import parquet_catalog
+from ordermart.sources.tables import RAW_TABLES, parquet_catalog, table_path
 
 
 def test_runs_at_or_after_a_load(spark):
@@ -35,7 +35,9 @@ def test_versions_equal_the_fact_known_at_each_run(spark, tmp_path):
     assert again.versions() == table.versions() and len(again.log()) == len(table.log())
 
 
-def test_changes_of_all_runs_shuffle_each_table_once(spark):
-    changes = incremental.fact_changes(parquet_catalog(spark, data_dir("sf0.001")), lambda time: fact_history.run_of(time).cast("string"))
+def test_changes_of_all_runs_shuffle_each_table_once(spark, tmp_path):
+    for table in incremental.ORDER_TABLES:
+        spark.createDataFrame([], RAW_TABLES[table].schema).write.parquet(table_path(str(tmp_path), table))
+    changes = incremental.fact_changes(parquet_catalog(spark, str(tmp_path)), lambda time: fact_history.run_of(time).cast("string"))
     plan = changes._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == len(incremental.ORDER_TABLES) + 1  # reviews go by review, then by order
