@@ -3,15 +3,18 @@
 Counts are kept in weighted acyclic automata. A task sorts the n-grams of its texts;
 each n-gram adds states only behind the beginning it shares with the one before, and a
 state's weight is the number of n-grams that pass through it, which is the count of the
-phrase that leads there. The automata of all tasks are united by ranges of the sorted
-phrases, and the weights of equal phrases add up. The counts of a phrase's two parts
-are then looked up in the united automaton.
-
-A phrase is frequent only if all its parts are, so the texts are read three times: for
-words, for pairs of frequent words, and for longer phrases of frequent pairs. What is
-frequent reaches the tasks as a bitmap of fixed size. A bit shared by chance only lets a
-rare phrase be counted in vain; the counts themselves are exact. (Within a task, words
-and phrases are told apart by 64-bit hashes.)
+phrase that leads there. The root, which leads to the empty phrase, weighs as much as
+there are words. The automata of all tasks are united by adding up the weights of equal
+phrases. The counts of a phrase's two parts are then looked up in the united automaton.
+
+Most phrases of a text are rare, and automata with all of them would take more room than
+the texts. So the texts are read three times. First, words and pairs are counted by the
+spots to which their hashes point, two bytes for each occurrence. A phrase whose spot
+counts too little is rare for certain. Then longer phrases without rare parts are counted
+likewise, and last the automata are built of phrases whose spots count enough. Those spots
+reach the tasks as a bitmap of fixed size. A rare phrase that shares its spot with others
+may be counted in vain; the counts themselves are exact. (Within a task, words and phrases
+are told apart by 64-bit hashes.)
 
 Null and empty texts have no words, a null language counts as "und", and repeated rows
 count each on their own. Texts of any length are read whole. Other columns have no effect.
@@ -38,13 +41,16 @@ from ordermart.llm.workers import map_arrow
 ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 IN_WORD = ~(ENDS_PIECE | np.isin(np.arange(256), list(b" \t")))
 LOWERED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-#: The bitmap of frequent phrases has so many bits, in sections of Spark's bitmap functions.
-BITS, SECTION = 1 << 27, 32768
+#: Spots for the hashes of phrases, in sections within which two bytes number a spot.
+SPOTS, SECTION = 1 << 28, 1 << 16
+#: Occurrences whose spots a task holds before it hands them over.
+HELD_SPOTS = 1 << 23
 #: Phrases that the automaton of a task holds before it is written.
 HELD = 500_000
 #: Rows that a task hands over at once.
 ROWS = 65_536
 COUNTS = "lang string, phrase string, weight long"
+SECTIONS = "section int, spots binary"
 
 
 @dataclass(frozen=True)
@@ -64,21 +70,29 @@ class Words:
         self.layout = layout
         self.starts, self.ends = layout.runs(IN_WORD)
         self.langs = langs[layout.text_of(self.starts)]
-        self.hashes = mix(layout.hashes(self.starts, self.ends) ^ salts[self.langs])
+        #: Hashes of the phrases that begin at each word, by number of words; the last runs, which would pass the end, are left out.
+        self.hashes = {0: salts[self.langs]}
+        self.hashes[1] = mix(layout.hashes(self.starts, self.ends) ^ self.hashes[0])
         breaks = np.concatenate([[0], np.cumsum(ENDS_PIECE[layout.data])])
         #: Whether the next word belongs to the same piece.
         self.joined = np.append(breaks[self.ends[:-1]] == breaks[self.starts[1:]], False) if len(self.starts) else np.empty(0, bool)
 
-    def reach(self, known: int, longest: int, bitmap: np.ndarray | None) -> np.ndarray:
-        """How many words, at most longest, a phrase may have that begins at each word, if all its parts of known words are frequent."""
-        reach = np.full(len(self.starts), int(known == 0))
-        if 0 < known <= len(reach):
-            frequent = marked(bitmap, spot(phrase_hash(self.hashes, known)))
-            frequent &= self.joined[: len(frequent)] | (known == 1)
-            reach[: len(frequent)] = np.where(frequent, known, 0)
-        for size in range(max(known, 1) + 1, longest + 1):
-            follow = np.append(reach[1:], 0)
-            reach[(reach >= size - 1) & (follow >= size - 1) & self.joined] = size
+    def hashes_of(self, n_words: int) -> np.ndarray:
+        if n_words not in self.hashes:
+            self.hashes[n_words] = mix(self.hashes_of(n_words - 1)[:-1] * np.uint64(3) + self.hashes[1][n_words - 1 :])
+        return self.hashes[n_words]
+
+    def reach(self, longest: int, known: int, bitmap: np.ndarray | None) -> np.ndarray:
+        """How many words, at most longest, a phrase may have that begins at each word, if all its parts of up to known words are in the bitmap."""
+        reach = np.zeros(len(self.starts), np.int64)
+        for size in range(1, longest + 1):
+            able = reach == size - 1
+            if size > 1:
+                able &= self.joined & np.append(reach[1:] >= size - 1, False)
+            at = np.flatnonzero(able)
+            if size <= known:
+                at = at[marked(bitmap, spot(self.hashes_of(size)[at]))]
+            reach[at] = size
         return reach
 
     def phrases(self, at: np.ndarray, n_words: int) -> pa.Array:
@@ -94,21 +108,12 @@ class Words:
         return pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(text[kept])])
 
 
-def phrase_hash(hashes: np.ndarray, n_words: int) -> np.ndarray:
-    """A hash of each run of n_words; the last runs, which would pass the end, are left out."""
-    total = hashes[: len(hashes) - n_words + 1].copy()
-    for k in range(1, n_words):
-        total = mix(total * np.uint64(3) + hashes[k : len(hashes) - n_words + 1 + k])
-    return total
-
-
 def spot(hashes: np.ndarray) -> np.ndarray:
-    """The bit of the bitmap for each hash, counted from 1."""
-    return (hashes & np.uint64(BITS - 1)).astype(np.int64) + 1
+    return (hashes & np.uint64(SPOTS - 1)).astype(np.uint32)
 
 
 def marked(bitmap: np.ndarray, spots: np.ndarray) -> np.ndarray:
-    return bitmap[(spots - 1) >> 3] >> ((spots - 1) & 7).astype(np.uint8) & 1 == 1
+    return bitmap[spots >> 3] >> (spots & 7).astype(np.uint8) & 1 == 1
 
 
 def automaton(symbols: np.ndarray, reach: np.ndarray, shortest: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -185,48 +190,99 @@ def laid_out_words(batch: pa.RecordBatch, text: str) -> Iterator[tuple[Words, pa
             yield words, langs.dictionary
 
 
-def count_phrases(docs: DataFrame, shortest: int, longest: int, frequent: bytes | None) -> DataFrame:
-    """Exact counts of the phrases of shortest to longest words: lang, phrase, weight.
+def by_section(spots: list[np.ndarray], least: int) -> pa.RecordBatch:
+    """Spots of many occurrences, sorted, in a row for each section. Of equal ones the first few are enough to show that there are least."""
+    together = np.sort(np.concatenate(spots))
+    enough = np.ones(len(together), bool)
+    enough[least:] = together[least:] != together[:-least]
+    together = together[enough]
+    begins = np.searchsorted(together, np.arange(0, SPOTS, SECTION, dtype=np.uint32))
+    ends = np.append(begins[1:], len(together))
+    sections = np.flatnonzero(begins < ends)
+    offsets = (2 * np.append(begins[sections], len(together))).astype(np.int32)
+    within = pa.Array.from_buffers(pa.binary(), len(sections), [None, pa.py_buffer(offsets), pa.py_buffer(together.astype(np.uint16))])
+    return pa.RecordBatch.from_arrays([pa.array(sections, pa.int32()), within], names=["section", "spots"])
+
 
-    frequent is the bitmap of the frequent phrases of one word less than shortest (None: all are). Phrases
-    with a part of that length outside it are left out.
+def frequent_spots(docs: DataFrame, shortest: int, longest: int, least: int, bitmap: bytes | None) -> DataFrame:
+    """The spots with least or more occurrences of phrases of shortest to longest words, in a row for each section.
+
+    bitmap marks the frequent spots of all shorter phrases (None: there are none); phrases with a part outside it are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)  # a bitmap of fixed size
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)  # of fixed size
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = None if shared.value is None else np.frombuffer(shared.value, np.uint8)
+        spots, held = [], 0
+        for batch in batches:
+            for words, _ in laid_out_words(batch, "text"):
+                reach = words.reach(longest, shortest - 1, known)
+                for size in range(shortest, longest + 1):
+                    spots.append(spot(words.hashes_of(size)[np.flatnonzero(reach >= size)]))
+                    held += len(spots[-1])
+                if held > HELD_SPOTS:
+                    yield by_section(spots, least)
+                    spots, held = [], 0
+        if held:
+            yield by_section(spots, least)
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row() -> pa.RecordBatch:
+            spots = np.flatnonzero(counts >= least).astype(np.uint16).tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([section], pa.int32()), pa.array([spots], pa.binary())], names=["section", "spots"])
+
+        section, counts = None, np.zeros(SECTION, np.int64)
+        for batch in batches:
+            for each, spots in zip(batch["section"].to_pylist(), batch["spots"]):
+                if each != section:
+                    if section is not None:
+                        yield row()
+                    section, counts = each, np.zeros(SECTION, np.int64)
+                np.add.at(counts, np.frombuffer(spots.as_buffer(), np.uint16), 1)
+        if section is not None:
+            yield row()
+
+    found = map_arrow(docs, occurrences, SECTIONS)
+    return map_arrow(found.repartition("section").sortWithinPartitions("section"), frequent, SECTIONS)
+
+
+def bitmap_of(docs: DataFrame, longest: int, least: int) -> bytes:
+    """A bitmap with the spots of all phrases of up to longest words that may be frequent; its size is fixed."""
+    bitmap = np.zeros(SPOTS // 8, np.uint8)
+    for shortest, last in ((1, min(2, longest)), (3, longest)):
+        if shortest > last:
+            continue
+        found = frequent_spots(docs, shortest, last, least, bitmap.tobytes() if shortest > 1 else None)
+        for row in found.toLocalIterator():
+            section = np.zeros(SECTION, bool)
+            section[np.frombuffer(row["spots"], np.uint16)] = True
+            begin = row["section"] * SECTION // 8
+            bitmap[begin : begin + SECTION // 8] |= np.packbits(section, bitorder="little")
+    return bitmap.tobytes()
+
+
+def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """Exact counts of all phrases of up to longest words that occur least times or more, and of all words as the empty phrase: lang, phrase, weight."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(docs, longest, least))  # of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = None if shared.value is None else np.frombuffer(shared.value, np.uint8)
+        bitmap = np.frombuffer(shared.value, np.uint8)
         shard = Shard()
         for batch in batches:
             for words, langs in laid_out_words(batch, "text"):
-                reach = words.reach(shortest - 1, longest, bitmap)
-                symbols = np.unique(words.hashes, return_inverse=True)[1]
-                for size, at, weights in automaton(symbols, reach, shortest, longest):
-                    hashes = np.concatenate([phrase_hash(words.hashes, size), np.zeros(size - 1, np.uint64)])[at]
-                    shard.add(hashes, weights, langs.take(pa.array(words.langs[at])), words.phrases(at, size))
+                present, at, weights = np.unique(words.langs, return_index=True, return_counts=True)
+                shard.add(words.hashes_of(0)[at], weights, langs.take(pa.array(present)), pa.array([""] * len(at)))
+                symbols = np.unique(words.hashes[1], return_inverse=True)[1]
+                for size, at, weights in automaton(symbols, words.reach(longest, longest, bitmap), 1, longest):
+                    shard.add(words.hashes_of(size)[at], weights, langs.take(pa.array(words.langs[at])), words.phrases(at, size))
                 if shard.merged + shard.waiting > HELD:
                     yield from shard.rows()
         yield from shard.rows()
 
-    shards = stored(map_arrow(docs, run, COUNTS), f"phrase-counts-{shortest}")
-    by_range = shards.repartitionByRange("lang", "phrase")  # each range unites the automata of all shards
-    return by_range.groupBy("lang", "phrase").agg(F.sum("weight").alias("weight"))
-
-
-def bitmap_of(phrases: DataFrame, n_words: int) -> bytes:
-    """The spots of phrases of n_words as one bitmap; what reaches the driver has a fixed size."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, _ in laid_out_words(batch, "phrase"):
-                yield pa.RecordBatch.from_arrays([pa.array(spot(phrase_hash(words.hashes, n_words)[::n_words]))], names=["spot"])
-
-    spots = map_arrow(phrases.select("lang", "phrase"), run, "spot long")
-    sections = spots.groupBy(F.bitmap_bucket_number("spot").alias("section")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits"))
-    bitmap = bytearray(BITS // 8)
-    for row in sections.toLocalIterator():
-        begin = (row["section"] - 1) * SECTION // 8
-        bitmap[begin : begin + SECTION // 8] = row["bits"]
-    return bytes(bitmap)
+    # A frequent phrase is in most splits of the texts; a task that reads several of them hands it over once.
+    together = docs.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
+    united = map_arrow(together, run, COUNTS).groupBy("lang", "phrase").agg(F.sum("weight").alias("weight"))
+    return united.where((F.col("weight") >= least) | (F.col("phrase") == ""))
 
 
 def parts(words: Column, start: Column | int, length: Column | int) -> Column:
@@ -248,16 +304,9 @@ def mine(docs: DataFrame, mining: Mining = Mining(), text: str = "text", lang: s
     share of its count is left out.
     """
     docs = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    words = stored(count_phrases(docs, 1, 1, None), "words")
-    total = words.groupBy("lang").agg(F.sum("weight").alias("n"))
-    frequent = [words.where(F.col("weight") >= mining.least)]
-    for shortest, longest in ((2, 2), (3, mining.longest))[: max(0, mining.longest - 1)]:
-        counted = count_phrases(docs, shortest, longest, bitmap_of(frequent[-1], shortest - 1)).where(F.col("weight") >= mining.least)
-        frequent.append(stored(counted, f"frequent-phrases-{shortest}"))
-    known = frequent[0]
-    for more in frequent[1:]:
-        known = known.unionByName(more)
-    known = known.select("lang", "phrase", F.col("weight").alias("a"))
+    counted = stored(count_phrases(docs, mining.longest, max(1, mining.least)), "frequent-phrases")
+    total = counted.where(F.col("phrase") == "").select("lang", F.col("weight").alias("n"))
+    known = counted.where(F.col("phrase") != "").select("lang", "phrase", F.col("weight").alias("a"))
     split = F.split("phrase", " ")
     candidates = known.withColumn("words", split).where(F.size("words") > 1)
 

@@ -57,6 +57,23 @@ def test_equals_brute_force(spark, monkeypatch, mining):
     assert sorted(map(tuple, mine(docs, mining).collect())) == brute_force(rows, mining) != []
 
 
+def test_rare_phrases_stay_in_their_tasks(spark, monkeypatch):
+    """Counts of rare phrases would take more room than the texts; tasks hand over only phrases that may be frequent."""
+    handed_over, map_arrow = [], collocations.map_arrow
+
+    def recorded(df, run, schema):
+        found = map_arrow(df, run, schema)
+        handed_over.extend([found] if schema == collocations.COUNTS else [])
+        return found
+
+    monkeypatch.setattr(collocations, "map_arrow", recorded)
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(200)}" for _ in range(500)) + ". new york" for _ in range(100)]
+    docs = spark.createDataFrame([(i, "en", text, "x", "y") for i, text in enumerate(texts)], DOCS).repartition(2)
+    assert [row["phrase"] for row in mine(docs).collect()] == ["new york"]
+    assert sum(df.count() for df in handed_over) < 1000  # of 29,000 different pairs
+
+
 def test_nothing_to_count(spark):
     assert mine(spark.createDataFrame([], DOCS)).collect() == []
     assert mine(spark.createDataFrame([(1, "en", None, "x", "y"), (2, None, "one", "x", "y")], DOCS)).collect() == []
